@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpaths.config import ensure_utc
 
 
+def table_file(name: str) -> str:
+    """The file name of table `name`."""
+    return f"{name}.parquet"
+
+
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpaths.functions.columns import encode_click_json
 from clickpaths.operators import metrics, paths, ranking
 from clickpaths.operators.sequence import sequence_clicks
 from clickpaths.plans.catalog import read_table
 from clickpaths.schema import PARTITION_FIELDS
 from clickpaths.sources import clicks as click_source
+from clickpaths.streaming.publish import encode_clicks
 
 MASTER = "click_master"
 SANKEY_PAGE = 1
@@ -88,12 +88,7 @@ def assign_path_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_click_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows with a user, turned back into keyed wire messages."""
-    typed = typed_clicks(spark, root).where(F.col("userid").isNotNull())
-    return typed.select(
-        F.col("userid").cast("string").alias("key"),
-        encode_click_json(F.col("epochtime"), F.col("userid"), F.col("pageid_origin"),
-                          F.col("pageid_target"), F.col("case_status")).alias("value"),
-    )
+    return encode_clicks(typed_clicks(spark, root))
 
 
 # Paths ------------------------------------------------------------------------

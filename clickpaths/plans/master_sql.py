@@ -2,7 +2,8 @@
 
 They use plain window functions over each user's whole history, the simplest
 correct formulation, and serve the tests as independent statements of the
-results. They read a view named `click_master`.
+results. They read a view named `click_master`; `paths_cte` also serves
+other click sources.
 """
 
 # Typed, usable clicks with their step and path number, then one row per path.
@@ -13,25 +14,33 @@ _FLAG = (
     "WHEN lower(" + _TRIM + ") IN ('f', 'false', 'n', 'no', '0') THEN false END"
 )
 
-TYPED_CLICKS_SQL = f"""
+
+def typed_sql(source: str) -> str:
+    """Types the text fields of `source`, a relation with the master table's
+    nine columns."""
+    return f"""
 SELECT {_INT.format(c='epochtime', t='BIGINT')} AS epochtime,
        {_INT.format(c='userid', t='INTEGER')} AS userid,
        {_INT.format(c='pageid_origin', t='INTEGER')} AS pageid_origin,
        {_INT.format(c='pageid_target', t='INTEGER')} AS pageid_target,
        {_FLAG.format(c='case_status')} AS case_status,
        year, month, day, hour
-FROM click_master
+FROM {source}
 """
 
+
+TYPED_CLICKS_SQL = typed_sql("click_master")
+
 _ORDER = "epochtime, case_status, pageid_target, pageid_origin NULLS FIRST"
 
 
-def _paths_cte(keys: str) -> str:
-    """Clicks, steps and paths with `keys` (plus userid) naming one history."""
+def paths_cte(keys: str = "", source: str = "click_master") -> str:
+    """Clicks, steps and paths of `source` with `keys` (plus userid) naming
+    one history."""
     part = f"{keys}, userid" if keys else "userid"
     keep = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(",")) if keys else "true"
     return f"""
-WITH typed AS ({TYPED_CLICKS_SQL}),
+WITH typed AS ({typed_sql(source)}),
 clicks AS (
   SELECT epochtime, userid, pageid_origin, pageid_target, coalesce(case_status, false) AS case_status,
          year, month, day, hour
@@ -62,23 +71,24 @@ freq_empty AS (
 )"""
 
 
-PATHS_CTE = _paths_cte("")
-DAILY_PATHS_CTE = _paths_cte("year, month, day")
-HOURLY_PATHS_CTE = _paths_cte("year, month, day, hour")
+PATHS_CTE = paths_cte()
+DAILY_PATHS_CTE = paths_cte("year, month, day")
+HOURLY_PATHS_CTE = paths_cte("year, month, day, hour")
 
 
-def _label(expr: str) -> str:
+def label(expr: str) -> str:
+    """A list as text, such as [28, 35]."""
     return f"'[' || array_to_string({expr}, ', ') || ']'"
 
 
-def _top(source: str) -> str:
+def top_sql(source: str) -> str:
     return f"""SELECT row_number() OVER (ORDER BY count DESC, path)::INTEGER AS rank,
-       {_label('path')} AS path_label, count
+       {label('path')} AS path_label, count
 FROM {source} ORDER BY count DESC, path LIMIT 1000"""
 
 
-def _edges(source: str) -> str:
-    return f"""SELECT CASE WHEN len(path) = 1 THEN 'self' ELSE {_label('path[1:len(path) - 1]')} END AS source,
+def edges_sql(source: str) -> str:
+    return f"""SELECT CASE WHEN len(path) = 1 THEN 'self' ELSE {label('path[1:len(path) - 1]')} END AS source,
        '1' AS target, count AS weight
 FROM {source} WHERE len(path) > 0 AND path[len(path)] = 1"""
 
@@ -89,14 +99,14 @@ RESOLVED_PATH_FREQUENCIES_SQL = PATHS_CTE + """
 SELECT path, count(*)::BIGINT AS count FROM paths WHERE resolved GROUP BY path"""
 DISTINCT_PATH_COUNT_SQL = PATHS_CTE + "\nSELECT count(*)::BIGINT AS distinct_paths FROM freq"
 DISTINCT_PATH_COUNT_WITH_EMPTY_SQL = PATHS_CTE + "\nSELECT count(*)::BIGINT AS distinct_paths FROM freq_empty"
-RANKED_TOP_PATHS_SQL = PATHS_CTE + "\n" + _top("freq")
-RANKED_TOP_PATHS_WITH_EMPTY_SQL = PATHS_CTE + "\n" + _top("freq_empty")
+RANKED_TOP_PATHS_SQL = PATHS_CTE + "\n" + top_sql("freq")
+RANKED_TOP_PATHS_WITH_EMPTY_SQL = PATHS_CTE + "\n" + top_sql("freq_empty")
 PATHS_ENDING_AT_PAGE_SQL = PATHS_CTE + """
 SELECT path, count FROM freq WHERE len(path) > 0 AND path[len(path)] = 1"""
-SANKEY_EDGES_COMPLETE_SQL = PATHS_CTE + "\n" + _edges("freq")
+SANKEY_EDGES_COMPLETE_SQL = PATHS_CTE + "\n" + edges_sql("freq")
 SANKEY_EDGES_TOP1000_SQL = PATHS_CTE + """,
 top AS (SELECT path, count FROM freq ORDER BY count DESC, path LIMIT 1000)
-""" + _edges("top")
+""" + edges_sql("top")
 
 PATH_LENGTH_DISTRIBUTION_SQL = PATHS_CTE + """
 SELECT path_length, count(*)::BIGINT AS paths,
@@ -137,7 +147,6 @@ SELECT year, month, day, hour, path AS value, count(*)::BIGINT AS count
 FROM paths GROUP BY year, month, day, hour, path
 QUALIFY row_number() OVER (PARTITION BY year, month, day, hour ORDER BY count(*) DESC, path) <= 1000"""
 
-TYPED_CLICKS_QUERY_SQL = TYPED_CLICKS_SQL
 ORDER_CLICKS_SQL = PATHS_CTE + """
 SELECT epochtime, userid, pageid_origin, pageid_target, case_status, step::INTEGER AS step FROM tagged"""
 ASSIGN_PATH_NUMBERS_SQL = PATHS_CTE + """
