@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from clickpaths.schema import CLICK_FIELDS, WIRE_CLICK
 
-# Text accepted as a decimal integer: optional minus sign, digits, with any
-# surrounding white space (a carriage return included).
-_INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space removed around text fields before they are read.
+WHITE_SPACE = " \t\n\r\f\v"
 
 # Spellings of a case flag, compared after trimming and lower-casing.
 TRUE_SPELLINGS = ["t", "true", "y", "yes", "1"]
@@ -28,17 +26,17 @@ def _col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Removes surrounding white space of every kind, not only blanks."""
-    return F.regexp_replace(_col(c), _SURROUNDING_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def text_to_int(c: str | Column, type_name: str = "int") -> Column:
     """Reads text as a decimal integer of the given SQL type.
 
     Surrounding white space, leading zeros and a minus sign are accepted. Null,
-    empty, non-numeric or out-of-range text gives null.
+    empty, non-numeric (a plus sign included) or out-of-range text gives null.
     """
-    c = _col(c)
-    return F.when(c.rlike(_INTEGER_TEXT), strip_space(c).try_cast(type_name))
+    text = strip_space(c)
+    return F.when(~text.startswith("+"), text.try_cast(type_name))
 
 
 def is_integer_text(c: str | Column, type_name: str = "int") -> Column:

@@ -80,36 +80,47 @@ def user_histories(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataF
 def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
                      chunk_ms: int = DEFAULT_CHUNK_MS, sequenced: DataFrame | None = None) -> DataFrame:
     """Paths in compact form: one row per path, except that a run of equal
-    single-click paths made by copies of one resolving click is one row.
+    one-page paths made by copies of one resolving click is one row.
 
     Columns: the group columns, path_no (of the first path the row stands
     for), path, resolved, path_start, path_length, and `occurrences`, the
     number of consecutive paths (path_no, path_no + 1, ...) the row stands for.
     Counting operators sum `occurrences` and never expand the runs.
+
+    Every distinct click adds one piece to the path it falls in; a resolving
+    click with n copies also adds a run piece for the n - 1 one-page paths
+    after it, under the next path number, which no other click uses. One
+    grouping by (history, path_no) then builds every path; its map-side
+    partial collect merges the pieces of each task before the shuffle.
     """
     group_cols = list(group_cols)
     seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
+
+    def piece(path_no, n, run):
+        return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
+                        F.col("pageid_target").alias("t"), n.cast("bigint").alias("n"),
+                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"), F.lit(run).alias("run"))
+
+    status = F.col("case_status")
     # A resolving click ends its path once; its further copies are new paths.
-    reps = F.when(F.col("case_status"), F.lit(1)).otherwise(F.col("copies"))
+    own = piece(F.col("first_path_no"), F.when(status, F.lit(1)).otherwise(F.col("copies")), False)
+    run = piece(F.col("first_path_no") + 1, F.col("copies") - 1, True)
     pieces = seq.select(
-        *group_cols, F.col("first_path_no").alias("path_no"),
-        F.struct(F.col("first_step").alias("k"), F.col("pageid_target").alias("t"), reps.alias("n"),
-                 F.col("case_status").alias("s"), F.col("epochtime").alias("e")).alias("c"),
-    )
-    built = pieces.groupBy(*group_cols, "path_no").agg(F.sort_array(F.collect_list("c")).alias("cs"))
-    path = F.flatten(F.transform("cs", lambda c: F.array_repeat(c["t"], c["n"].cast("int"))))
-    main = built.select(
+        *group_cols,
+        F.explode(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))).alias("p"))
+    built = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
+        F.sort_array(F.collect_list(F.col("p").dropFields("path_no"))).alias("cs"))
+
+    first = F.element_at("cs", 1)
+    is_run = first["run"]
+    path = F.when(is_run, F.array(first["t"])).otherwise(
+        F.flatten(F.transform("cs", lambda c: F.array_repeat(c["t"], c["n"].cast("int")))))
+    return built.select(
         *group_cols, "path_no", path.alias("path"),
         F.element_at("cs", -1)["s"].alias("resolved"),
-        F.element_at("cs", 1)["e"].alias("path_start"),
-        F.lit(1).cast("bigint").alias("occurrences"),
-    )
-    repeats = seq.where(F.col("case_status") & (F.col("copies") > 1)).select(
-        *group_cols, (F.col("first_path_no") + 1).alias("path_no"), F.array("pageid_target").alias("path"),
-        F.lit(True).alias("resolved"), F.col("epochtime").alias("path_start"),
-        (F.col("copies") - 1).cast("bigint").alias("occurrences"),
-    )
-    return main.unionByName(repeats).withColumn("path_length", F.size("path").cast("int"))
+        first["e"].alias("path_start"),
+        F.when(is_run, first["n"]).otherwise(F.lit(1).cast("bigint")).alias("occurrences"),
+    ).withColumn("path_length", F.size("path").cast("int"))
 
 
 def trailing_empty_paths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),

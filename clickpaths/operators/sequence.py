@@ -70,7 +70,10 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     part = group_cols + ["chunk"]
 
     collapsed = clicks.groupBy(*group_cols, *order).agg(F.count(F.lit(1)).alias("copies"))
-    chunked = collapsed.withColumn("chunk", F.floor(F.col("epochtime") / F.lit(chunk_ms)).cast("bigint"))
+    # The chunk is declared non-null (epochtime always is here), so the join
+    # below infers no extra filter and both uses of `local` share one shuffle.
+    chunk = F.floor(F.col("epochtime") / F.lit(chunk_ms)).cast("bigint")
+    chunked = collapsed.withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
     # A resolving click with several copies resolves once per copy.
     true_copies = F.when(F.col("case_status"), F.col("copies")).otherwise(F.lit(0))
 
@@ -84,9 +87,10 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         F.lag("case_status").over(in_chunk).alias("lag_status"),
     )
 
+    # Totals per chunk, read off the running counts of its last row.
     summary = local.groupBy(*part).agg(
-        F.sum("copies").alias("chunk_clicks"),
-        F.sum(true_copies).alias("chunk_trues"),
+        F.max(F.col("clicks_before") + F.col("copies")).alias("chunk_clicks"),
+        F.max(F.col("trues_before") + true_copies).alias("chunk_trues"),
         F.max_by(F.struct(F.col("pageid_target").alias("t"), F.col("case_status").alias("s")),
                  F.struct(*order)).alias("last_click"),
     )
