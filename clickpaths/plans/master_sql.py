@@ -179,3 +179,7 @@ WHERE bad_time OR bad_user OR bad_page"""
 UNUSABLE_CLICKS_SQL = f"""
 SELECT epochtime, userid, pageid_origin, pageid_target, case_status, year, month, day, hour,
        bad_time, bad_user, bad_page FROM ({UNUSABLE_CLICKS_SQL})"""
+DAILY_PATH_RANKINGS_SQL = DAILY_PATHS_CTE + """
+SELECT year, month, day, path AS value, count(*)::BIGINT AS count
+FROM paths GROUP BY year, month, day, path
+QUALIFY row_number() OVER (PARTITION BY year, month, day ORDER BY count(*) DESC, path) <= 1000"""

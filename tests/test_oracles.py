@@ -27,6 +27,7 @@ CASES = {
     "path_length_variance": (master_jobs.path_length_variance, master_sql.PATH_LENGTH_VARIANCE_SQL),
     "daily_path_summary": (master_jobs.daily_path_summary, master_sql.DAILY_PATH_SUMMARY_SQL),
     "hourly_path_rankings": (master_jobs.hourly_path_rankings, master_sql.HOURLY_PATH_RANKINGS_SQL),
+    "daily_path_rankings": (master_jobs.daily_path_rankings, master_sql.DAILY_PATH_RANKINGS_SQL),
     "typed_clicks": (master_jobs.typed_clicks, master_sql.TYPED_CLICKS_SQL),
     "order_clicks": (master_jobs.order_clicks, master_sql.ORDER_CLICKS_SQL),
     "derive_click_origin": (master_jobs.derive_click_origin, master_sql.DERIVE_CLICK_ORIGIN_SQL),
