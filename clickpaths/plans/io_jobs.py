@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpaths.config import new_work_dir
 from clickpaths.operators import paths, ranking
 from clickpaths.plans.catalog import read_table, table_file
-from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, day_ranking, typed_clicks
+from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, day_ranking, rank_partition, typed_clicks
 from clickpaths.sources import clicks as click_source
 from clickpaths.sources import exports, messages, results
 from clickpaths.streaming import ingest, publish
@@ -82,14 +82,25 @@ def json_lines_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return ranking.path_frequencies(paths.path_occurrences(_usable(decoded)))
 
 
+def count_prefix_paths(lines: DataFrame, prefix: str, results_root: str,
+                       started_at: dt.datetime) -> str:
+    """The count job: the number of distinct paths in the click files whose
+    names start with `clickstreams-<prefix>`, written as one header-less CSV
+    line under `<results_root>/results-<prefix>-<start time>`. The file
+    selection, not event time, bounds the paths. Returns the folder."""
+    decoded = messages.decode_json_lines(lines, prefix)
+    count = ranking.distinct_path_count(paths.path_occurrences(_usable(decoded)))
+    folder = exports.count_folder(results_root, prefix, started_at)
+    exports.write_count_csv(count, folder)
+    return folder
+
+
 def count_day_file_paths(spark: SparkSession, root: str) -> DataFrame:
     """The number of distinct paths in the click files of one day stamp,
     written as one header-less CSV line and read back."""
     started = dt.datetime.now(dt.timezone.utc)
-    decoded = messages.decode_json_lines(read_table(spark, root, "click_json_lines"), DAY_PREFIX)
-    count = ranking.distinct_path_count(paths.path_occurrences(_usable(decoded)))
-    folder = exports.count_folder(new_work_dir(spark, "counts"), DAY_PREFIX, started)
-    exports.write_count_csv(count, folder)
+    folder = count_prefix_paths(read_table(spark, root, "click_json_lines"), DAY_PREFIX,
+                                new_work_dir(spark, "counts"), started)
     return exports.read_count_csv(spark, folder)
 
 
@@ -99,9 +110,9 @@ def rank_day_paths(spark: SparkSession, root: str) -> DataFrame:
     """Ranks one day of the master table and writes the top paths as JSON
     lines under results/<day folder>; returns the written ranking."""
     year, month, day = DAY
-    top = day_ranking(spark, read_table(spark, root, "click_master"), year, month, day, TOP)
     day_dir = f"year={year:04d}/month={month:02d}/day={day:02d}"
-    folder = results.write_ranking(top, f"{new_work_dir(spark, 'rank')}/results", day_dir)
+    folder = rank_partition(spark, read_table(spark, root, "click_master"), day_dir,
+                            f"{new_work_dir(spark, 'rank')}/results", TOP)
     return results.read_ranking(spark, folder)
 
 

@@ -17,6 +17,7 @@ from clickpaths.operators.sequence import sequence_clicks
 from clickpaths.plans.catalog import read_table
 from clickpaths.schema import PARTITION_FIELDS
 from clickpaths.sources import clicks as click_source
+from clickpaths.sources import results
 from clickpaths.streaming.publish import encode_clicks
 
 MASTER = "click_master"
@@ -219,8 +220,25 @@ def day_ranking(spark: SparkSession, table: DataFrame, year: int, month: int, da
     """The k most frequent paths of one day of a master table, as (value,
     count) ranking lines. Only that day is read, so paths crossing midnight are
     cut."""
-    rows = click_source.select_partition(table, year, month, day)
+    return partition_ranking(table, {"year": year, "month": month, "day": day}, k)
+
+
+def partition_ranking(table: DataFrame, values: dict[str, int], k: int = TOP) -> DataFrame:
+    """The k most frequent paths of the rows with the given partition values
+    (a month, day or hour), as (value, count) ranking lines."""
+    rows = click_source.select_partition(table, **values)
     clicks = click_source.usable_clicks(click_source.typed_clicks(rows)).select(
         "epochtime", "userid", "pageid_origin", "pageid_target", "case_status")
     top = ranking.top_paths(ranking.path_frequencies(paths.path_occurrences(clicks)), k)
     return top.select(F.col("path").alias("value"), "count")
+
+
+def rank_partition(spark: SparkSession, table: DataFrame, partition_dir: str, results_root: str,
+                   k: int = TOP) -> str:
+    """The ranking job: ranks the partition named by `partition_dir` (such as
+    "year=2025/month=06/day=04") and writes its top k paths as JSON lines under
+    `<results_root>/<partition_dir>`. The table is read from its root with
+    partition filters, so only committed files of that partition are read.
+    Fails if the output folder exists. Returns the folder."""
+    top = partition_ranking(table, click_source.partition_values(partition_dir), k)
+    return results.write_ranking(top, results_root, partition_dir)

@@ -35,6 +35,19 @@ def partition_filter(year: int | None = None, month: int | None = None,
     return cond
 
 
+def partition_values(partition_dir: str) -> dict[str, int]:
+    """The partition values named by a folder such as
+    "year=2025/month=06/day=04" (zero-padded parts are read as integers).
+    Only year, month, day and hour are recognised."""
+    values = {}
+    for part in partition_dir.strip("/").split("/"):
+        name, sep, value = part.partition("=")
+        if not sep or name not in PARTITION_FIELDS:
+            raise ValueError(f"not a partition folder: {partition_dir!r}")
+        values[name] = int(value)
+    return values
+
+
 def scan_clicks(spark: SparkSession, root: str, year: int | None = None, month: int | None = None,
                 day: int | None = None, hour: int | None = None) -> DataFrame:
     """The rows of one time prefix of the master table (a month, day or hour),

@@ -33,7 +33,8 @@ def decode_json_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
         lines = lines.where(F.col("file_name").startswith(f"clickstreams-{prefix}"))
     lines = lines.where(strip_space("line") != F.lit(""))
     fields = decode_click_json(F.col("line"))
-    return lines.select("file_name", "line_no", *[fields.getField(f).alias(f) for f in CLICK_FIELDS])
+    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
+    return lines.select(*keep, *[fields.getField(f).alias(f) for f in CLICK_FIELDS])
 
 
 def read_json_line_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

@@ -5,20 +5,21 @@ edge cases (ties, repeats, page 0, two resolutions in a row, unfinished tails).
 import pytest
 from pyspark.sql import functions as F
 
+from clickpaths.functions.columns import path_label
 from clickpaths.operators import metrics, paths, ranking
 from clickpaths.operators.sequence import sequence_clicks
+from clickpaths.sources.clicks import select_partition
 
 CLICK_DDL = "epochtime bigint, userid int, pageid_origin int, pageid_target int, case_status boolean"
 
 
-def clicks_df(spark, rows, with_seq=False):
-    ddl = CLICK_DDL + (", seq bigint" if with_seq else "")
-    return spark.createDataFrame(rows, ddl)
+def clicks_df(spark, rows):
+    return spark.createDataFrame(rows, CLICK_DDL)
 
 
 @pytest.fixture
 def documented(spark):
-    # The five clicks of the documented example (times in seconds, no origin).
+    # The five made-up clicks of the documented example (times in seconds, no origin).
     rows = [
         (1515764691, 1, None, 28, False),
         (1515764752, 2, None, 35, False),
@@ -31,19 +32,21 @@ def documented(spark):
 
 @pytest.fixture
 def edge_cases(spark):
+    # A one-page path, two resolutions in a row, a user who never resolves,
+    # clicks out of arrival order, an unfinished tail, a timestamp tie and page 0.
     rows = [
-        (10, 1, None, 5, True, 1),
-        (20, 1, None, 5, True, 2),
-        (10, 2, None, 5, False, 3),
-        (10, 3, None, 7, False, 4),
-        (30, 3, None, 7, False, 6),
-        (20, 3, None, 8, False, 5),
-        (40, 3, None, 5, True, 7),
-        (50, 3, None, 9, False, 8),
-        (10, 4, None, 5, True, 10),
-        (10, 4, None, 0, False, 9),
+        (10, 1, None, 5, True),
+        (20, 1, None, 5, True),
+        (10, 2, None, 5, False),
+        (10, 3, None, 7, False),
+        (30, 3, None, 7, False),
+        (20, 3, None, 8, False),
+        (40, 3, None, 5, True),
+        (50, 3, None, 9, False),
+        (10, 4, None, 5, True),
+        (10, 4, None, 0, False),
     ]
-    return clicks_df(spark, rows, with_seq=True).drop("seq")
+    return clicks_df(spark, rows)
 
 
 def ranking_rows(freq):
@@ -161,7 +164,6 @@ def test_no_usable_clicks_gives_zero_and_nulls(spark):
 
 def test_path_label_forms(spark):
     df = spark.createDataFrame([([28, 35],), ([],)], "p array<int>")
-    from clickpaths.functions.columns import path_label
     assert [r[0] for r in df.select(path_label("p")).collect()] == ["[28, 35]", "[]"]
 
 
@@ -173,7 +175,6 @@ def test_length_distribution_shares_sum_to_one(edge_cases):
 
 
 def test_partition_filter_omits_parts(spark):
-    from clickpaths.sources.clicks import select_partition
     df = spark.createDataFrame([(2025, 6, 4, 13), (2025, 6, 4, 14), (None, None, None, None)],
                                "year int, month int, day int, hour int")
     assert select_partition(df, 2025, 6, 4).count() == 2

@@ -38,6 +38,7 @@ def test_decode_handles_every_message_shape(spark):
 
 
 def test_typing_rules(spark):
+    # Made-up dirty field values of the kinds the master table holds.
     rows = [(" 0012 ", "007", "-1", " 3", "True "), ("NaN", "anonymous", "home", "", "unknown"),
             ("1749000000000", "-", "99999999999", "07", "yes"), ("", "", None, "1", "0"),
             ("+5", "1.0", "2", "3", "n")]
@@ -135,6 +136,7 @@ def test_results_store_read_from_files(spark, tmp_path):
 
 
 def test_results_store_listing_rules(spark):
+    # Made-up object keys: ranking parts, markers, checksums, an empty part and a CSV count.
     keys = [("r/a/part-0.json", '{"value":[1],"count":2}'), ("r/a/_SUCCESS", None),
             ("r/a/.part-0.json.crc", None), ("r/b/part-0.json", None), ("r/c/x.csv", "3"),
             ("r/d/part-0.json", '{"value":[],"count":1}'), ("r/d/part-1.json", '{"value":[],"count":1}')]
