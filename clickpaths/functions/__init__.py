@@ -1,0 +1 @@
+"""Column expressions for typing, decoding, encoding and labelling clicks and paths."""

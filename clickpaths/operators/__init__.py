@@ -1,0 +1 @@
+"""Path operators: ordering histories, resolving paths, counting, ranking and statistics."""

@@ -1,7 +1,9 @@
 """DuckDB statements that state what the message, click-file, export and
 results-store jobs return. They read views named after the tables."""
 
-from clickpaths.plans.master_sql import _INT, edges_sql, label, paths_cte
+from clickpaths.plans.master_sql import INTEGER_SQL
+from clickpaths.plans.master_sql import edges_sql, label, paths_cte
+from clickpaths.sources.messages import MAX_EPOCH_MS, MIN_EPOCH_MS
 
 _STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _FIELDS = ["epochtime", "userid", "pageid_origin", "pageid_target", "case_status"]
@@ -33,7 +35,8 @@ def _as_master(rel: str, with_time_parts: bool) -> str:
     """A relation with the master table's nine columns."""
     fields = ", ".join(_FIELDS)
     if with_time_parts:
-        ts = f"epoch_ms({_INT.format(c='epochtime', t='BIGINT')})"
+        e = INTEGER_SQL.format(c='epochtime', t='BIGINT')
+        ts = f"(CASE WHEN {e} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} THEN epoch_ms({e}) END)"
         parts = (f"year({ts})::INTEGER AS year, month({ts})::INTEGER AS month, "
                  f"day({ts})::INTEGER AS day, hour({ts})::INTEGER AS hour")
     else:
@@ -48,9 +51,10 @@ SELECT "partition", "offset", {", ".join(_FIELDS)} FROM {_MESSAGES}"""
 
 LATE_CLICK_HOURS_SQL = f"""
 WITH t AS (
-  SELECT {_INT.format(c='epochtime', t='BIGINT')} AS e, timezone('UTC', "timestamp") AS ts FROM {_MESSAGES}
+  SELECT {INTEGER_SQL.format(c='epochtime', t='BIGINT')} AS e, timezone('UTC', "timestamp") AS ts FROM {_MESSAGES}
 ),
-h AS (SELECT e - (((e % 3600000) + 3600000) % 3600000) AS hour_ms, ts FROM t WHERE e IS NOT NULL)
+h AS (SELECT e - (((e % 3600000) + 3600000) % 3600000) AS hour_ms, ts FROM t
+      WHERE e BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS - 3600000})
 SELECT epoch_ms(hour_ms) AS hour_start, count(*)::BIGINT AS late_messages, max(ts) AS last_arrival
 FROM h WHERE ts >= epoch_ms(hour_ms + 3600000) GROUP BY hour_ms"""
 

@@ -8,7 +8,7 @@ other click sources.
 
 # Typed, usable clicks with their step and path number, then one row per path.
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-_INT = "CASE WHEN regexp_full_match({c}, '\\s*-?[0-9]+\\s*') THEN TRY_CAST(" + _TRIM + " AS {t}) END"
+INTEGER_SQL = "CASE WHEN regexp_full_match({c}, '\\s*-?[0-9]+\\s*') THEN TRY_CAST(" + _TRIM + " AS {t}) END"
 _FLAG = (
     "CASE WHEN lower(" + _TRIM + ") IN ('t', 'true', 'y', 'yes', '1') THEN true "
     "WHEN lower(" + _TRIM + ") IN ('f', 'false', 'n', 'no', '0') THEN false END"
@@ -19,10 +19,10 @@ def typed_sql(source: str) -> str:
     """Types the text fields of `source`, a relation with the master table's
     nine columns."""
     return f"""
-SELECT {_INT.format(c='epochtime', t='BIGINT')} AS epochtime,
-       {_INT.format(c='userid', t='INTEGER')} AS userid,
-       {_INT.format(c='pageid_origin', t='INTEGER')} AS pageid_origin,
-       {_INT.format(c='pageid_target', t='INTEGER')} AS pageid_target,
+SELECT {INTEGER_SQL.format(c='epochtime', t='BIGINT')} AS epochtime,
+       {INTEGER_SQL.format(c='userid', t='INTEGER')} AS userid,
+       {INTEGER_SQL.format(c='pageid_origin', t='INTEGER')} AS pageid_origin,
+       {INTEGER_SQL.format(c='pageid_target', t='INTEGER')} AS pageid_target,
        {_FLAG.format(c='case_status')} AS case_status,
        year, month, day, hour
 FROM {source}
@@ -171,9 +171,9 @@ CLICKS_FOR_HOUR_SQL = """
 SELECT * FROM click_master WHERE year = 2025 AND month = 6 AND day = 4 AND hour = 13"""
 UNUSABLE_CLICKS_SQL = f"""
 SELECT *, bad_time OR bad_user OR bad_page AS _any FROM (
-  SELECT *, {_INT.format(c='epochtime', t='BIGINT')} IS NULL AS bad_time,
-            {_INT.format(c='userid', t='INTEGER')} IS NULL AS bad_user,
-            {_INT.format(c='pageid_target', t='INTEGER')} IS NULL AS bad_page
+  SELECT *, {INTEGER_SQL.format(c='epochtime', t='BIGINT')} IS NULL AS bad_time,
+            {INTEGER_SQL.format(c='userid', t='INTEGER')} IS NULL AS bad_user,
+            {INTEGER_SQL.format(c='pageid_target', t='INTEGER')} IS NULL AS bad_page
   FROM click_master)
 WHERE bad_time OR bad_user OR bad_page"""
 UNUSABLE_CLICKS_SQL = f"""

@@ -14,6 +14,18 @@ from clickpaths.schema import CLICK_FIELDS
 
 HOUR_MS = 3_600_000
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: click
+# times outside this range are not calendar times and get no partition.
+MIN_EPOCH_MS = -62_135_596_800_000
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
+def click_time(epochtime: str = "epochtime"):
+    """The click time as a timestamp, or null when the text is not an integer
+    or lies outside the calendar range; a bad value never fails a query."""
+    epoch = text_to_int(epochtime, "bigint")
+    return F.when(epoch.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(epoch))
+
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The five click fields, as text, of every message (tombstones and
@@ -49,7 +61,7 @@ def with_hour_partitions(clicks: DataFrame) -> DataFrame:
     """Adds year, month, day and hour of the click time (UTC), as zero-padded
     text for directory names (yyyy, MM, dd, HH). They are null when the time is
     not an integer."""
-    ts = F.timestamp_millis(text_to_int("epochtime", "bigint"))
+    ts = click_time()
     return clicks.withColumns({
         "year": F.date_format(ts, "yyyy"),
         "month": F.date_format(ts, "MM"),
@@ -64,8 +76,8 @@ def late_click_hours(messages: DataFrame) -> DataFrame:
     of such an hour is stale and can be rerun."""
     decoded = decode_messages(messages, keep=("timestamp",))
     epoch = text_to_int("epochtime", "bigint")
-    hour_ms = F.floor(epoch / F.lit(HOUR_MS)).cast("bigint") * F.lit(HOUR_MS)
-    rows = decoded.where(epoch.isNotNull()).select(
+    hour_ms = epoch - F.pmod(epoch, F.lit(HOUR_MS))
+    rows = decoded.where(epoch.between(MIN_EPOCH_MS, MAX_EPOCH_MS - HOUR_MS)).select(
         F.timestamp_millis(hour_ms).alias("hour_start"), "timestamp",
         F.timestamp_millis(hour_ms + F.lit(HOUR_MS)).alias("hour_end"))
     late = rows.where(F.col("timestamp") >= F.col("hour_end"))

@@ -1,0 +1 @@
+"""Structured Streaming ingest of click messages and publishing of encoded clicks."""
