@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpaths.config import new_work_dir
 from clickpaths.operators import paths, ranking
 from clickpaths.plans.catalog import read_table, table_file
-from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, day_ranking, rank_partition, typed_clicks
+from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, partition_ranking, rank_partition, typed_clicks
 from clickpaths.sources import clicks as click_source
 from clickpaths.sources import exports, messages, results
 from clickpaths.streaming import ingest, publish
@@ -58,7 +58,7 @@ def stream_day_ranking(spark: SparkSession, root: str) -> DataFrame:
     day read back from that table's root."""
     table = ingest_click_stream(spark, root)
     year, month, day = DAY
-    return day_ranking(spark, table, year, month, day, TOP)
+    return partition_ranking(table, {"year": year, "month": month, "day": day}, TOP)
 
 
 def publish_click_messages(spark: SparkSession, root: str) -> DataFrame:
