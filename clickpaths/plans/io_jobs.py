@@ -111,7 +111,7 @@ def rank_day_paths(spark: SparkSession, root: str) -> DataFrame:
     lines under results/<day folder>; returns the written ranking."""
     year, month, day = DAY
     day_dir = f"year={year:04d}/month={month:02d}/day={day:02d}"
-    folder = rank_partition(spark, read_table(spark, root, "click_master"), day_dir,
+    folder = rank_partition(read_table(spark, root, "click_master"), day_dir,
                             f"{new_work_dir(spark, 'rank')}/results", TOP)
     return results.read_ranking(spark, folder)
 

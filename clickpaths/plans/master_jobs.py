@@ -215,37 +215,6 @@ def daily_path_rankings(spark: SparkSession, root: str) -> DataFrame:
     return partition_rankings(spark, root, ["year", "month", "day"])
 
 
-def partition_rankings(spark: SparkSession, root: str, keys: list[str], k: int = TOP) -> DataFrame:
-    """The top k paths of every partition named by `keys`, each resolved
-    alone. The per-partition cut is a row_number filter, which Spark plans with
-    a group limit ahead of the shuffle, so no partition sends more than k rows
-    per task to the final ranking."""
-    occ = _partitioned_occurrences(spark, root, keys)
-    freq = occ.groupBy(*keys, "path").agg(F.sum("occurrences").cast("bigint").alias("count"))
-    w = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col("path").asc())
-    return freq.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        *keys, F.col("path").alias("value"), "count")
-
-
-def hourly_path_rankings(spark: SparkSession, root: str) -> DataFrame:
-    """The top 1000 paths of every hour partition, each hour resolved alone."""
-    return partition_rankings(spark, root, list(PARTITION_FIELDS))
-
-
-def daily_path_rankings(spark: SparkSession, root: str) -> DataFrame:
-    """The daily ranking job run for every day of the table in one pass: the
-    top 1000 paths of each day, each day resolved alone."""
-    return partition_rankings(spark, root, ["year", "month", "day"])
-
-
-def day_ranking(spark: SparkSession, table: DataFrame, year: int, month: int, day: int,
-                k: int = TOP) -> DataFrame:
-    """The k most frequent paths of one day of a master table, as (value,
-    count) ranking lines. Only that day is read, so paths crossing midnight are
-    cut."""
-    return partition_ranking(table, {"year": year, "month": month, "day": day}, k)
-
-
 def partition_ranking(table: DataFrame, values: dict[str, int], k: int = TOP) -> DataFrame:
     """The k most frequent paths of the rows with the given partition values
     (a month, day or hour), as (value, count) ranking lines."""
@@ -256,8 +225,7 @@ def partition_ranking(table: DataFrame, values: dict[str, int], k: int = TOP) ->
     return top.select(F.col("path").alias("value"), "count")
 
 
-def rank_partition(spark: SparkSession, table: DataFrame, partition_dir: str, results_root: str,
-                   k: int = TOP) -> str:
+def rank_partition(table: DataFrame, partition_dir: str, results_root: str, k: int = TOP) -> str:
     """The ranking job: ranks the partition named by `partition_dir` (such as
     "year=2025/month=06/day=04") and writes its top k paths as JSON lines under
     `<results_root>/<partition_dir>`. The table is read from its root with
