@@ -22,10 +22,19 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """A session with the settings the jobs expect (UTC, adaptive execution)."""
-    builder = SparkSession.builder.master(master).appName("clickpaths")
-    for key, value in {**SESSION_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **extra}.items():
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  **extra: str) -> SparkSession:
+    """A session with the settings the jobs expect (UTC, adaptive execution).
+
+    Pass `master=None` under spark-submit, which names the cluster, and
+    `shuffle_partitions=None` to keep the cluster's own setting."""
+    builder = SparkSession.builder.appName("clickpaths")
+    if master:
+        builder = builder.master(master)
+    settings = dict(SESSION_SETTINGS)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in {**settings, **extra}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
