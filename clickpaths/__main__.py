@@ -1,6 +1,6 @@
 """Command line for the batch and streaming jobs.
 
-    spark-submit -m clickpaths ingest --table T --checkpoint C --servers B --topic support-clicks
+    spark-submit --py-files clickpaths.zip clickpaths/__main__.py ingest --table T --checkpoint C --servers B
     python -m clickpaths rank --table T --partition year=2025/month=06/day=04 --results R
     python -m clickpaths count --lines DIR --prefix 20250604 --results R
     python -m clickpaths export --table T --out DIR
