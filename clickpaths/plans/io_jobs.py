@@ -132,17 +132,21 @@ def _objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_result_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking runs held in the results store."""
     return results.list_runs(_objects(spark, root))
 
 
 def load_run_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every ranking run, as (run_id, path, count)."""
     return results.load_rankings(_objects(spark, root))
 
 
 def show_run_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's ranking numbered by count, with paths as text."""
     return results.show_rankings(results.load_rankings(_objects(spark, root)))
 
 
 def run_sankey_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Per ranking run, the Sankey edges into page 1."""
     rankings = results.load_rankings(_objects(spark, root)).where(F.size("path") > 0)
     return ranking.sankey_edges(rankings, SANKEY_PAGE)

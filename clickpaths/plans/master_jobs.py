@@ -28,6 +28,7 @@ HOUR = 13
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
+    """The master table as stored: five text fields and the hour partition values."""
     return read_table(spark, root, MASTER)
 
 
@@ -43,6 +44,7 @@ def _clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def master_occurrences(spark: SparkSession, root: str) -> DataFrame:
+    """All paths of the whole table in compact form (see `path_occurrences`)."""
     return paths.path_occurrences(_clicks(spark, root))
 
 
@@ -72,18 +74,22 @@ def unusable_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable click of the table with its 1-based position in the user's history."""
     return paths.order_clicks(_clicks(spark, root))
 
 
 def derive_click_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable click with the origin its user's history implies."""
     return paths.derive_click_origin(_clicks(spark, root))
 
 
 def user_histories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user: all usable clicks in order, and how many there are."""
     return paths.user_histories(_clicks(spark, root))
 
 
 def assign_path_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable click tagged with the 0-based number of the path it belongs to."""
     return paths.assign_path_numbers(_clicks(spark, root))
 
 
@@ -95,83 +101,102 @@ def encode_click_messages(spark: SparkSession, root: str) -> DataFrame:
 # Paths ------------------------------------------------------------------------
 
 def resolve_paths(spark: SparkSession, root: str) -> DataFrame:
+    """One row per path occurrence of the whole table, with whether it resolved."""
     return paths.resolve_paths(_clicks(spark, root))
 
 
 def path_records(spark: SparkSession, root: str) -> DataFrame:
+    """The documented path table: start time, user, pages and length of every path."""
     return paths.path_records(_clicks(spark, root)).select("path_start", "userid", "path", "path_length")
 
 
 def preview_user_paths(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable look at results: the paths of the lowest user id, in order."""
     return paths.preview_paths(_clicks(spark, root), n=1)
 
 
 # Frequencies and rankings ---------------------------------------------------
 
 def path_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How often each distinct page sequence occurs as a path, over all days."""
     return ranking.path_frequencies(master_occurrences(spark, root))
 
 
 def path_frequencies_with_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Path frequencies counting the empty path after every resolved history."""
     return ranking.path_frequencies(_with_empty(spark, root))
 
 
 def resolved_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How often each page sequence occurs as a resolved path."""
     return ranking.path_frequencies(master_occurrences(spark, root).where("resolved"))
 
 
 def distinct_path_count(spark: SparkSession, root: str) -> DataFrame:
+    """The exact number of different paths over the whole table."""
     return ranking.distinct_path_count(master_occurrences(spark, root))
 
 
 def distinct_path_count_with_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The exact number of different paths, the empty path included."""
     return ranking.distinct_path_count(_with_empty(spark, root))
 
 
 def approx_distinct_path_count(spark: SparkSession, root: str) -> DataFrame:
+    """A cheap estimate of the number of different paths (HyperLogLog)."""
     return ranking.approx_distinct_path_count(master_occurrences(spark, root))
 
 
 def ranked_top_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 most frequent paths, numbered and shown as text."""
     return ranking.ranked_labels(ranking.top_paths(path_frequencies(spark, root), TOP))
 
 
 def ranked_top_paths_with_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 most frequent paths, the empty path of resolved histories included."""
     return ranking.ranked_labels(ranking.top_paths(path_frequencies_with_empty(spark, root), TOP))
 
 
 def paths_ending_at_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct path that ends at page 1, with its count."""
     return ranking.paths_ending_at(path_frequencies(spark, root), SANKEY_PAGE)
 
 
 def sankey_edges_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Sankey edges into page 1 from every distinct path."""
     return ranking.sankey_edges(path_frequencies(spark, root), SANKEY_PAGE)
 
 
 def sankey_edges_top1000(spark: SparkSession, root: str) -> DataFrame:
+    """Sankey edges into page 1 from the 1000 most frequent paths only."""
     return ranking.sankey_edges(ranking.top_paths(path_frequencies(spark, root), TOP), SANKEY_PAGE)
 
 
 # Statistics ---------------------------------------------------------------------
 
 def path_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many paths have each length, and their share of all paths."""
     return metrics.path_length_distribution(master_occurrences(spark, root))
 
 
 def flag_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per path, how many times the user doubled back (A, B, A)."""
     return metrics.flag_turnarounds(paths.expand_occurrences(master_occurrences(spark, root)))
 
 
 def turnaround_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: visits, turnarounds at the page, and their ratio."""
     clicks = _clicks(spark, root)
     return metrics.turnaround_rates(clicks, paths.path_occurrences(clicks))
 
 
 def mean_path_length(spark: SparkSession, root: str) -> DataFrame:
+    """The average length of resolved paths."""
     return metrics.mean_path_length(master_occurrences(spark, root))
 
 
 def path_length_variance(spark: SparkSession, root: str) -> DataFrame:
+    """The population variance of resolved path lengths."""
     return metrics.path_length_variance(master_occurrences(spark, root))
 
 
