@@ -9,14 +9,17 @@ numbers in three steps that never gather a whole user:
 1. Exact copies of a click (redelivered messages) collapse into one row with a
    `copies` count. The grouping has a map-side partial aggregate, so even a
    very large group of copies is combined before it is shuffled.
-2. Each user's timeline is cut into chunks of `chunk_ms` milliseconds. A window
-   partitioned by (user, chunk) gives each click the clicks and resolving
-   clicks before it within its chunk, and the click just before it.
-3. A small table with one row per (user, chunk) carries the totals of earlier
-   chunks. Its window is partitioned by user, but a user has at most one row
-   per chunk of time, so its size is bounded by the time span, not by the
-   number of clicks. It is joined back on (user, chunk); the large side is
-   already partitioned that way, so only the small side moves.
+2. Each user's timeline is cut into chunks of `chunk_ms` milliseconds. A chunk
+   with more than `dense_rows` clicks is cut further, one piece per
+   millisecond; after step 1 a millisecond holds at most one row per (flag,
+   target, origin) combination, so no piece is unbounded. A window
+   partitioned by (user, chunk, piece) gives each click the clicks and
+   resolving clicks before it within its piece, and the click just before it.
+3. A small table with one row per (user, chunk, piece) carries the totals of
+   earlier pieces. Its window is partitioned by user, but a user has at most
+   one row per piece of time, so its size is bounded by the time span, not by
+   the number of clicks. It is joined back on (user, chunk, piece); the large
+   side is already partitioned that way, so only the small side moves.
 
 The order within a user is epochtime, then the optional `seq` tie-breaker, then
 case_status (false first), pageid_target and pageid_origin (nulls first).
@@ -34,6 +37,11 @@ from pyspark.sql import functions as F
 # per-chunk table stays narrow.
 DEFAULT_CHUNK_MS = 60_000
 
+# Clicks above which one user's chunk is split by millisecond. The list of
+# such chunks is broadcast: it has at most one entry per this many clicks (a
+# million entries for 10^12 clicks).
+DENSE_CHUNK_ROWS = 1_000_000
+
 # Upper bound on rows generated from one array when copies are expanded; larger
 # groups are expanded in blocks so no single array holds them all.
 EXPAND_BLOCK = 4096
@@ -52,7 +60,7 @@ def _ordering(cols: Sequence[str]) -> list[Column]:
 
 
 def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                    chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                    chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """One row per distinct click, with its place in the group's history.
 
     `clicks` must be usable clicks (userid, epochtime, pageid_target and
@@ -63,17 +71,26 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     clicks the row stands for), `first_step` (1-based position of its first
     copy), `first_path_no` (resolving clicks before its first copy),
     `prev_target` and `prev_status` (the click before its first copy; null at
-    the start of a history) and `chunk`.
+    the start of a history), `chunk` and `piece`.
     """
     group_cols = list(group_cols)
     order = click_order(clicks)
-    part = group_cols + ["chunk"]
+    part = group_cols + ["chunk", "piece"]
 
     collapsed = clicks.groupBy(*group_cols, *order).agg(F.count(F.lit(1)).alias("copies"))
-    # The chunk is declared non-null (epochtime always is here), so the join
-    # below infers no extra filter and both uses of `local` share one shuffle.
+    # Chunk and piece are declared non-null (epochtime always is here), so the
+    # join below infers no extra filter and both uses of `local` share one
+    # shuffle.
     chunk = F.floor(F.col("epochtime") / F.lit(chunk_ms)).cast("bigint")
-    chunked = collapsed.withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
+    with_chunk = collapsed.withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
+    # Density counts all clicks of the chunk (copies included), an upper bound
+    # on its distinct rows; reading `copies` also keeps this branch on the
+    # same collapsed rows as the main one, so their shuffle is shared.
+    dense = (with_chunk.groupBy(*group_cols, "chunk").agg(F.sum("copies").alias("clicks"))
+             .where(F.col("clicks") > F.lit(dense_rows)).select(*group_cols, "chunk", F.lit(True).alias("dense")))
+    piece = F.when(F.col("dense"), F.col("epochtime")).otherwise(F.lit(0).cast("bigint"))
+    chunked = (with_chunk.join(F.broadcast(dense), [*group_cols, "chunk"], "left")
+               .withColumn("piece", F.coalesce(piece, F.lit(0).cast("bigint"))).drop("dense"))
     # A resolving click with several copies resolves once per copy.
     true_copies = F.when(F.col("case_status"), F.col("copies")).otherwise(F.lit(0))
 
@@ -94,7 +111,7 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         F.max_by(F.struct(F.col("pageid_target").alias("t"), F.col("case_status").alias("s")),
                  F.struct(*order)).alias("last_click"),
     )
-    across = Window.partitionBy(*group_cols).orderBy("chunk")
+    across = Window.partitionBy(*group_cols).orderBy("chunk", "piece")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part,
@@ -113,6 +130,7 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         F.when(first_in_chunk, F.col("prev_chunk_last.t")).otherwise(F.col("lag_target")).alias("prev_target"),
         F.when(first_in_chunk, F.col("prev_chunk_last.s")).otherwise(F.col("lag_status")).alias("prev_status"),
         "chunk",
+        "piece",
     )
 
 

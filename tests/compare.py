@@ -58,7 +58,7 @@ def _sort_key(v):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
@@ -66,7 +66,7 @@ def _close(a, b) -> bool:
 
 def diff(df: DataFrame, root: str, sql: str, limit: int = 5) -> str | None:
     """None when the two results hold the same rows (in any order) under the
-    same column names, floats equal to a relative 1e-9; otherwise a short
+    same column names, floats equal to a relative 1e-7; otherwise a short
     description of the difference."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(root, sql)

@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from clickpaths.operators import paths, ranking
-from clickpaths.operators.sequence import sequence_clicks
+from clickpaths.operators.sequence import click_steps, sequence_clicks
 
 CLICK_DDL = "epochtime bigint, userid int, pageid_origin int, pageid_target int, case_status boolean"
 
@@ -124,3 +124,16 @@ def test_sequence_collapses_copies_before_the_window(spark):
     rows = [(5, 1, None, 3, False)] * 50 + [(6, 1, None, 4, True)] * 3
     seq = sequence_clicks(spark.createDataFrame(rows, CLICK_DDL)).collect()
     assert sorted((r.copies, r.first_step, r.first_path_no) for r in seq) == [(3, 51, 0), (50, 1, 0)]
+
+
+@pytest.mark.parametrize("seed,chunk_ms,dense_rows", [(31, 1000, 2), (32, 7, 1), (33, 20, 3)])
+def test_dense_chunks_split_by_millisecond_match_model(spark, seed, chunk_ms, dense_rows):
+    rows = random_clicks(seed, n=150, users=3, span=30)
+    df = spark.createDataFrame(rows, CLICK_DDL).repartition(3)
+    seq = sequence_clicks(df, chunk_ms=chunk_ms, dense_rows=dense_rows)
+    assert seq.where("piece <> 0").count() > 0
+    got = paths.expand_occurrences(paths.path_occurrences(df, sequenced=seq)).collect()
+    assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
+    steps = click_steps(seq).select("userid", "step", "epochtime", "pageid_target", "case_status",
+                                    "path_no").collect()
+    assert sorted(tuple(r) for r in steps) == model_steps(rows)
