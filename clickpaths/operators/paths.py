@@ -125,9 +125,9 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
 
 def trailing_empty_paths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
                          chunk_ms: int = DEFAULT_CHUNK_MS, sequenced: DataFrame | None = None) -> DataFrame:
-    """The empty path that the original batch jobs count after a history whose
-    last click resolved: one row per such group, with the path_no it would
-    take (the number of resolving clicks)."""
+    """The empty path that some reports count after a history whose last
+    click resolved: one row per such group, with the path_no it would take
+    (the number of resolving clicks)."""
     group_cols = list(group_cols)
     seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
     last = seq.groupBy(*group_cols).agg(
@@ -151,8 +151,8 @@ def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bo
                   chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """One row per path occurrence: userid, path_no, path and resolved.
 
-    `keep_empty` adds the empty path the original jobs counted after a history
-    whose last click resolved; `resolved_only` drops unfinished paths.
+    `keep_empty` adds an empty path after every history whose last click
+    resolved, as some reports count; `resolved_only` drops unfinished paths.
     """
     seq = sequence_clicks(clicks, chunk_ms=chunk_ms)
     occ = path_occurrences(clicks, sequenced=seq)

@@ -32,8 +32,8 @@ def events_top_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_top_paths_with_empty(spark: SparkSession, root: str) -> DataFrame:
-    """The ranking as the original batch jobs counted it: every user whose last
-    path resolved adds one empty path."""
+    """The ranking with an empty path for every user whose last path
+    resolved, as some reports count paths."""
     clicks = event_clicks(spark, root)
     seq = sequence_clicks(clicks)
     occ = paths.path_occurrences(clicks, sequenced=seq).unionByName(
