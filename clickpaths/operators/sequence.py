@@ -16,10 +16,11 @@ numbers in three steps that never gather a whole user:
    partitioned by (user, chunk, piece) gives each click the clicks and
    resolving clicks before it within its piece, and the click just before it.
 3. A small table with one row per (user, chunk, piece) carries the totals of
-   earlier pieces. Its window is partitioned by user, but a user has at most
-   one row per piece of time, so its size is bounded by the time span, not by
-   the number of clicks. It is joined back on (user, chunk, piece); the large
-   side is already partitioned that way, so only the small side moves.
+   earlier pieces, in two levels: a window per (user, chunk) over its pieces
+   (at most one per millisecond of a chunk), then a window per user over its
+   chunks (at most one per chunk of time), so neither grows with the number
+   of clicks. It is joined back on (user, chunk, piece); the large side is
+   already partitioned that way, so only the small side moves.
 
 The order within a user is epochtime, then the optional `seq` tie-breaker, then
 case_status (false first), pageid_target and pageid_origin (nulls first).
@@ -94,41 +95,63 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     # A resolving click with several copies resolves once per copy.
     true_copies = F.when(F.col("case_status"), F.col("copies")).otherwise(F.lit(0))
 
-    in_chunk = Window.partitionBy(*part).orderBy(*_ordering(order))
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    in_piece = Window.partitionBy(*part).orderBy(*_ordering(order))
+    before = in_piece.rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.select(
         "*",
         F.coalesce(F.sum("copies").over(before), F.lit(0)).alias("clicks_before"),
         F.coalesce(F.sum(true_copies).over(before), F.lit(0)).alias("trues_before"),
-        F.lag("pageid_target").over(in_chunk).alias("lag_target"),
-        F.lag("case_status").over(in_chunk).alias("lag_status"),
+        F.lag("pageid_target").over(in_piece).alias("lag_target"),
+        F.lag("case_status").over(in_piece).alias("lag_status"),
     )
 
-    # Totals per chunk, read off the running counts of its last row.
+    # Totals per piece, read off the running counts of its last row.
     summary = local.groupBy(*part).agg(
-        F.max(F.col("clicks_before") + F.col("copies")).alias("chunk_clicks"),
-        F.max(F.col("trues_before") + true_copies).alias("chunk_trues"),
+        F.max(F.col("clicks_before") + F.col("copies")).alias("piece_clicks"),
+        F.max(F.col("trues_before") + true_copies).alias("piece_trues"),
         F.max_by(F.struct(F.col("pageid_target").alias("t"), F.col("case_status").alias("s")),
                  F.struct(*order)).alias("last_click"),
     )
-    across = Window.partitionBy(*group_cols).orderBy("chunk", "piece")
+    # Earlier pieces of the same chunk (at most one per millisecond of it) ...
+    chunk_cols = group_cols + ["chunk"]
+    pieces = Window.partitionBy(*chunk_cols).orderBy("piece")
+    earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    piece_carry = summary.select(
+        *part, "piece_clicks", "piece_trues", "last_click",
+        F.coalesce(F.sum("piece_clicks").over(earlier_pieces), F.lit(0)).alias("clicks_in_chunk"),
+        F.coalesce(F.sum("piece_trues").over(earlier_pieces), F.lit(0)).alias("trues_in_chunk"),
+        F.lag("last_click").over(pieces).alias("prev_piece_last"),
+    )
+    # ... and earlier chunks of the same history (at most one per chunk of time).
+    chunks = piece_carry.groupBy(*chunk_cols).agg(
+        F.max(F.col("clicks_in_chunk") + F.col("piece_clicks")).alias("chunk_clicks"),
+        F.max(F.col("trues_in_chunk") + F.col("piece_trues")).alias("chunk_trues"),
+        F.max_by("last_click", "piece").alias("chunk_last"),
+    )
+    across = Window.partitionBy(*group_cols).orderBy("chunk")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
+    chunk_carry = chunks.select(
+        *chunk_cols,
+        F.coalesce(F.sum("chunk_clicks").over(earlier), F.lit(0)).alias("chunk_carry_clicks"),
+        F.coalesce(F.sum("chunk_trues").over(earlier), F.lit(0)).alias("chunk_carry_trues"),
+        F.lag("chunk_last").over(across).alias("prev_chunk_last"),
+    )
+    carry = piece_carry.join(chunk_carry, chunk_cols).select(
         *part,
-        F.coalesce(F.sum("chunk_clicks").over(earlier), F.lit(0)).alias("carry_clicks"),
-        F.coalesce(F.sum("chunk_trues").over(earlier), F.lit(0)).alias("carry_trues"),
-        F.lag("last_click").over(across).alias("prev_chunk_last"),
+        (F.col("chunk_carry_clicks") + F.col("clicks_in_chunk")).alias("carry_clicks"),
+        (F.col("chunk_carry_trues") + F.col("trues_in_chunk")).alias("carry_trues"),
+        F.coalesce(F.col("prev_piece_last"), F.col("prev_chunk_last")).alias("prev_last"),
     )
 
-    first_in_chunk = F.col("lag_status").isNull()
+    first_in_piece = F.col("lag_status").isNull()
     return local.join(carry, part).select(
         *group_cols,
         *order,
         "copies",
         (F.col("carry_clicks") + F.col("clicks_before") + 1).cast("bigint").alias("first_step"),
         (F.col("carry_trues") + F.col("trues_before")).cast("bigint").alias("first_path_no"),
-        F.when(first_in_chunk, F.col("prev_chunk_last.t")).otherwise(F.col("lag_target")).alias("prev_target"),
-        F.when(first_in_chunk, F.col("prev_chunk_last.s")).otherwise(F.col("lag_status")).alias("prev_status"),
+        F.when(first_in_piece, F.col("prev_last.t")).otherwise(F.col("lag_target")).alias("prev_target"),
+        F.when(first_in_piece, F.col("prev_last.s")).otherwise(F.col("lag_status")).alias("prev_status"),
         "chunk",
         "piece",
     )
