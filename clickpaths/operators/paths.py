@@ -18,45 +18,50 @@ from pyspark.sql import functions as F
 
 from clickpaths.operators.sequence import (
     DEFAULT_CHUNK_MS,
+    DENSE_CHUNK_ROWS,
     click_steps,
     expand,
     sequence_clicks,
 )
 
 
-def order_clicks(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def order_clicks(clicks: DataFrame,
+                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """Numbers each user's clicks in time order: the five typed fields and a
     1-based `step`. Equal clicks take consecutive steps."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
     return steps.select(
         "epochtime", "userid", "pageid_origin", "pageid_target", "case_status",
         F.col("step").cast("int").alias("step"),
     )
 
 
-def assign_path_numbers(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def assign_path_numbers(clicks: DataFrame,
+                        chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """Tags each click with the 0-based number of its path within its user: the
     number of the user's resolving clicks at earlier steps. A resolving click
     belongs to the path it ends."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
     return steps.select(
         "userid", F.col("step").cast("int").alias("step"), "epochtime", "pageid_target",
         "case_status", F.col("path_no").cast("bigint").alias("path_no"),
     )
 
 
-def derive_click_origin(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def derive_click_origin(clicks: DataFrame,
+                        chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """The origin implied by the history: the previous click's target, unless
     that click resolved the case (then a new path starts with no origin). The
     stored origin is ignored; logs without an origin field get one this way."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
     return steps.select(
         "userid", F.col("step").cast("int").alias("step"), "pageid_target", "case_status",
         F.when(~F.col("prev_status"), F.col("prev_target")).alias("derived_origin"),
     )
 
 
-def user_histories(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def user_histories(clicks: DataFrame,
+                   chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """One row per user with all of the user's clicks in order, as an array of
     (epochtime, pageid_origin, pageid_target, case_status), and its length.
 
@@ -64,7 +69,7 @@ def user_histories(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataF
     assembled from per-chunk pieces, but the result row itself is as large as
     the history.
     """
-    seq = sequence_clicks(clicks, chunk_ms=chunk_ms)
+    seq = sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows)
     entry = F.struct(
         F.col("epochtime"), F.col("pageid_origin"), F.col("pageid_target"), F.col("case_status"),
     )
@@ -78,7 +83,8 @@ def user_histories(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataF
 
 
 def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                     chunk_ms: int = DEFAULT_CHUNK_MS, sequenced: DataFrame | None = None) -> DataFrame:
+                     chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
+                     sequenced: DataFrame | None = None) -> DataFrame:
     """Paths in compact form: one row per path, except that a run of equal
     one-page paths made by copies of one resolving click is one row.
 
@@ -94,7 +100,7 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     partial collect merges the pieces of each task before the shuffle.
     """
     group_cols = list(group_cols)
-    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
+    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
 
     def piece(path_no, n, run):
         return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
@@ -124,12 +130,13 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
 
 
 def trailing_empty_paths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                         chunk_ms: int = DEFAULT_CHUNK_MS, sequenced: DataFrame | None = None) -> DataFrame:
+                         chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
+                         sequenced: DataFrame | None = None) -> DataFrame:
     """The empty path that some reports count after a history whose last
     click resolved: one row per such group, with the path_no it would take
     (the number of resolving clicks)."""
     group_cols = list(group_cols)
-    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
+    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
     last = seq.groupBy(*group_cols).agg(
         F.max_by(F.struct("case_status", (F.col("first_path_no") + F.col("copies")).alias("n")),
                  F.col("first_step")).alias("last"))
@@ -148,13 +155,13 @@ def expand_occurrences(occ: DataFrame) -> DataFrame:
 
 
 def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bool = False,
-                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+                  chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """One row per path occurrence: userid, path_no, path and resolved.
 
     `keep_empty` adds an empty path after every history whose last click
     resolved, as some reports count; `resolved_only` drops unfinished paths.
     """
-    seq = sequence_clicks(clicks, chunk_ms=chunk_ms)
+    seq = sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows)
     occ = path_occurrences(clicks, sequenced=seq)
     if keep_empty:
         occ = occ.unionByName(trailing_empty_paths(clicks, sequenced=seq))
@@ -163,19 +170,21 @@ def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bo
     return expand_occurrences(occ).select("userid", "path_no", "path", "resolved")
 
 
-def path_records(clicks: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def path_records(clicks: DataFrame,
+                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """The documented path table: start time (epoch ms of the first click),
     user, pages and number of pages of each path, and whether it resolved."""
-    occ = expand_occurrences(path_occurrences(clicks, chunk_ms=chunk_ms))
+    occ = expand_occurrences(path_occurrences(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
     return occ.select("path_start", "userid", "path", "path_length", "resolved", "path_no")
 
 
-def preview_paths(clicks: DataFrame, n: int = 1, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def preview_paths(clicks: DataFrame, n: int = 1,
+                  chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
     """A repeatable look at results: the paths of the `n` smallest user ids, as
     one array of paths per user in path order."""
     users = clicks.select("userid").distinct().orderBy("userid").limit(n)
     chosen = clicks.join(F.broadcast(users), "userid", "left_semi")
-    occ = expand_occurrences(path_occurrences(chosen, chunk_ms=chunk_ms))
+    occ = expand_occurrences(path_occurrences(chosen, chunk_ms=chunk_ms, dense_rows=dense_rows))
     grouped = occ.groupBy("userid").agg(
         F.sort_array(F.collect_list(F.struct("path_no", "path"))).alias("ps"))
     return grouped.select("userid", F.transform("ps", lambda p: p["path"]).alias("paths"))

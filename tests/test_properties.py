@@ -137,3 +137,12 @@ def test_dense_chunks_split_by_millisecond_match_model(spark, seed, chunk_ms, de
     steps = click_steps(seq).select("userid", "step", "epochtime", "pageid_target", "case_status",
                                     "path_no").collect()
     assert sorted(tuple(r) for r in steps) == model_steps(rows)
+
+
+def test_dense_split_through_the_path_operators(spark):
+    rows = random_clicks(41, n=120, users=2, span=25)
+    df = spark.createDataFrame(rows, CLICK_DDL)
+    got = paths.resolve_paths(df, chunk_ms=10, dense_rows=1).collect()
+    assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
+    steps = paths.assign_path_numbers(df, chunk_ms=10, dense_rows=1).collect()
+    assert sorted(tuple(r) for r in steps) == model_steps(rows)
