@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpaths.functions.columns import path_label
 from clickpaths.operators import metrics, paths, ranking
 from clickpaths.operators.sequence import sequence_clicks
-from clickpaths.sources.clicks import select_partition
+from clickpaths.sources.clicks import partition_values, select_partition
 
 CLICK_DDL = "epochtime bigint, userid int, pageid_origin int, pageid_target int, case_status boolean"
 
@@ -180,3 +180,10 @@ def test_partition_filter_omits_parts(spark):
     assert select_partition(df, 2025, 6, 4).count() == 2
     assert select_partition(df, 2025, 6, 4, 13).count() == 1
     assert select_partition(df.where(F.col("year").isNull()), 2025).count() == 0
+
+
+def test_partition_folder_names():
+    assert partition_values("year=2025/month=06/day=04") == {"year": 2025, "month": 6, "day": 4}
+    assert partition_values("/year=2025/month=06/day=04/hour=13/")["hour"] == 13
+    with pytest.raises(ValueError):
+        partition_values("results/day=04")

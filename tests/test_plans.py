@@ -70,3 +70,9 @@ def test_top_paths_use_a_bounded_sort(spark, sf001):
 def test_preview_broadcasts_only_the_chosen_users(spark, sf001):
     text = executed(master_jobs.preview_user_paths(spark, sf001))
     assert "BroadcastExchange" in text and "TakeOrderedAndProject(limit=1" in text
+
+
+def test_dense_chunks_are_split_through_a_broadcast_list(spark, sf001):
+    text = executed(master_jobs.path_frequencies(spark, sf001))
+    assert "hashpartitioning(userid" in text and "piece" in text
+    assert "BroadcastExchange" in text and "LeftOuter" in text
