@@ -146,3 +146,19 @@ def test_dense_split_through_the_path_operators(spark):
     assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
     steps = paths.assign_path_numbers(df, chunk_ms=10, dense_rows=1).collect()
     assert sorted(tuple(r) for r in steps) == model_steps(rows)
+
+
+def test_a_hot_user_in_one_minute_is_spread_over_pieces(spark):
+    # One user clicks 3000 times within a single minute (distinct milliseconds),
+    # next to a few ordinary users.
+    rng = random.Random(7)
+    hot = [(1_000 + i * 7, 424242, None, rng.randrange(5), rng.random() < 0.1) for i in range(3000)]
+    calm = random_clicks(8, n=60, users=3, span=50_000)
+    rows = hot + calm
+    df = spark.createDataFrame(rows, CLICK_DDL)
+    seq = sequence_clicks(df, chunk_ms=60_000, dense_rows=500)
+    per_piece = seq.groupBy("userid", "chunk", "piece").count()
+    assert per_piece.agg({"count": "max"}).first()[0] <= 60
+    assert per_piece.where("userid = 424242").count() == 3000
+    got = paths.expand_occurrences(paths.path_occurrences(df, sequenced=seq)).collect()
+    assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
