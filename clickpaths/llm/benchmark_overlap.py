@@ -131,7 +131,7 @@ def scan(docs: DataFrame, items: list[tuple[str | None, str]], window: int) -> D
     shared = docs.sparkSession.sparkContext.broadcast((build_patterns(codes, window), [i for i, _ in items]))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_words bigint, spans array<struct<start: bigint, end: bigint>>, items array<string>"
-    out = arrow_schema(docs, schema)
+    out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns, names = shared.value

@@ -84,7 +84,7 @@ def find_credentials(docs: DataFrame, examples_per_kind: int = 500, id_column: s
     # Each automaton is small: it has at most as many states as its examples have characters.
     formats = list(fit_formats(spans, examples_per_kind).values())
     schema = spans.schema.simpleString()[7:-1].replace("candidates:", "added:")
-    out = arrow_schema(docs, schema)
+    out = arrow_schema(schema)
 
     def score(batches):
         import pyarrow as pa

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import clickpaths
 from clickpaths.config import new_work_dir
@@ -27,7 +29,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Writes a frame once to the cluster's shared folder and reads it back, so
     later steps neither repeat its work nor depend on the executors that did it."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -39,7 +41,7 @@ def map_texts(docs: DataFrame, id_column: str, text_column: str, fn: Callable[[s
     source = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, {fields}"
-    out = arrow_schema(docs, schema)
+    out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,9 +55,6 @@ def map_texts(docs: DataFrame, id_column: str, text_column: str, fn: Callable[[s
     return source.mapInArrow(run, schema)
 
 
-def arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow form of a schema string."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    return to_arrow_schema(StructType.fromDDL(schema))
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    """The Arrow form of a schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpaths.llm import benchmark_overlap, credentials, exact_copies, private_data
+from clickpaths.config import new_work_dir
+from clickpaths.llm import benchmark_overlap, credentials, exact_copies, packing, private_data, token_files, toxicity
 from clickpaths.llm.frames import let_workers_import
 from clickpaths.plans import catalog
 
 # A document is contaminated when at least one word in 20 lies in a benchmark passage.
 CONTAMINATED_SHARE = 20
+# A document counts as toxic from this chance on.
+TOXIC_CHANCE = 0.6
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -60,3 +63,25 @@ def private_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of identical documents and the one of each that stays."""
     return exact_copies.group_copies(read_table(spark, tables, "documents"))
+
+
+def toxic_severity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is, by a model of the labelled ones."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    model = toxicity.fit_severity(docs, read_table(spark, tables, "labels"))
+    return toxicity.score_severity(docs, model).select(
+        "doc_id", "severity", "toxic_chance", (F.col("toxic_chance") >= TOXIC_CHANCE).alias("toxic"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing.pack_documents(read_table(spark, tables, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the documents as token files and reads them back: where each document
+    starts, how many ids it has, and their checksum."""
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables, "documents"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -40,10 +40,22 @@ NOT_SPACE = byte_class(lambda b: b != 32 and not 9 <= b <= 13)
 @dataclass
 class Words:
     """The words of some consecutive texts: their codes, where each text's words
-    begin (one entry more than texts), and each word's text."""
+    begin (one entry more than texts), and each word's text. `sums`, `begin` and
+    `end` give codes of parts of words."""
     codes: np.ndarray
     starts: np.ndarray
     text: np.ndarray
+    sums: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+
+    def stems(self, size: int) -> np.ndarray:
+        """Codes of the first `size` bytes of each word, or of all of a shorter word."""
+        return codes_between(self.sums, self.begin, np.minimum(self.end, self.begin + size))
+
+
+def codes_between(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[begin]) * INVERSES.upto(len(sums))[begin])
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -102,9 +114,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last)
+    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * POWERS.upto(len(data)), out=sums[1:])
-    codes = mix((sums[end + 1] - sums[begin]) * INVERSES.upto(len(data))[begin])
     starts = np.searchsorted(begin, offsets)
-    return Words(codes, starts, np.repeat(np.arange(len(offsets) - 1), np.diff(starts)))
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
+    return Words(codes_between(sums, begin, end), starts, text, sums, begin, end)
