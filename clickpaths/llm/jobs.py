@@ -7,7 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpaths.config import new_work_dir
-from clickpaths.llm import benchmark_overlap, credentials, exact_copies, packing, private_data, token_files, toxicity
+from clickpaths.llm import (
+    benchmark_overlap,
+    credentials,
+    exact_copies,
+    packing,
+    page_text,
+    private_data,
+    repeated_passages,
+    similar_documents,
+    token_files,
+    toxicity,
+)
 from clickpaths.llm.frames import let_workers_import
 from clickpaths.plans import catalog
 
@@ -85,3 +96,22 @@ def token_file_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, tables, "documents"), folder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_table(spark, tables, "pages")
+    text = page_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return text.select("doc_id.page_id", "doc_id.url", "text", "n_chars")
+
+
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word phrases."""
+    return similar_documents.link_documents(read_table(spark, tables, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages that repeat in the corpus."""
+    found = repeated_passages.find_repeated_passages(read_table(spark, tables, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -116,17 +116,18 @@ def fit_severity(docs: DataFrame, labels: DataFrame, examples_per_label: int = 1
     return fit(texts, severity_grades(texts, toxic))
 
 
-def score_severity(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel | None, severity: str = "severity",
+                   toxic_chance: str = "toxic_chance") -> DataFrame:
     """All columns of `docs`, and `severity` (the expected grade) and `toxic_chance`
     (the chance of any grade above 0), which replace columns of those names.
 
     A null text or one without words, and every text when there is no model, scores 0."""
-    kept = [c for c in docs.columns if c not in ("severity", "toxic_chance")]
+    kept = [c for c in docs.columns if c not in (severity, toxic_chance)]
     docs = docs.select(*kept)
     if model is None:
-        return docs.withColumns({"severity": F.lit(0.0), "toxic_chance": F.lit(0.0)})
+        return docs.withColumns({severity: F.lit(0.0), toxic_chance: F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = StructType([*docs.schema, StructField("severity", DoubleType()), StructField("toxic_chance", DoubleType())])
+    schema = StructType([*docs.schema, StructField(severity, DoubleType()), StructField(toxic_chance, DoubleType())])
     at, out = kept.index("text"), arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
