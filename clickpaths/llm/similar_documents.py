@@ -1,8 +1,9 @@
 """Near-duplicate documents by an exact n-gram Jaccard join.
 
 A document is the set of its word n-grams, ordered from rare to frequent. Two sets
-that are similar enough must share an n-gram among the first quarter of either, so
-only these prefixes are joined. Length and position rule out most of what meets
+that are similar enough must share an n-gram among the first quarter of either. So a
+document whose first quarter occurs nowhere else is done; that is most of them. The
+prefixes of the others are joined. Length and position rule out much of what meets
 there. The documents that may be linked, directly or through others, are then
 compared pair by pair with the full filters (length, position, and differences in
 the spread of the remaining n-grams). A pair already connected is not compared.
@@ -15,11 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpaths.llm.components import connected_components
-from clickpaths.llm.frames import written
+from clickpaths.llm.frames import arrow_schema, written
 from clickpaths.llm.words import NOT_SPACE, U64, mix, slices, split_words, string_bytes
 
 SHINGLE_WORDS = 5
@@ -28,6 +30,9 @@ PERCENT = 75
 SKETCH_BITS = 18
 SKETCH_PARTS = 16
 POSTINGS_PER_BUCKET = 1_000_000
+# N-grams and documents that a task looks through at a time, and the owner of an n-gram found twice there.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 60_000
+SEVERAL = 0xFFFF
 SPREAD_BINS = 16
 
 _random = np.random.default_rng(5)
@@ -63,17 +68,102 @@ def prefix_length(n, percent: int):
     return n - -(-percent * n // 100) + 1
 
 
-def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """How often n-grams occur over all documents, in a table of fixed size that
+def deal(columns: list[np.ndarray], codes: np.ndarray, n_buckets: int) -> tuple[pa.Array, list[pa.Array]]:
+    """Deals the entries of some columns into buckets by their codes: the buckets
+    that have any, and for each column their packed entries."""
+    bucket = (mix(codes) % U64(n_buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    ends = [*edges[1:].tolist(), len(order)]
+    packed = [pa.array([c[order[a:b]].tobytes() for a, b in zip(edges.tolist(), ends, strict=True)], pa.binary()) for c in columns]
+    return pa.array(bucket[order[edges]]), packed
+
+
+def count_shared(docs: DataFrame, size: int, n_buckets: int) -> DataFrame:
+    """`doc_id` and `shared`: how many n-grams of a document occur in others too, or
+    slightly more, since n-grams are told apart by 32 bits in each bucket.
+
+    What a task finds twice in its own block of documents it counts at once and
+    passes on once, so no n-gram is gathered more than once per block."""
+    schema = "bucket bigint, block bigint, docs binary, counts binary, codes binary, owners binary"
+    out = arrow_schema(schema)
+
+    def look(ids: list[int], sets: list[np.ndarray], block: int) -> pa.RecordBatch:
+        codes = np.concatenate(sets)
+        owners = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
+        order = np.argsort(codes)
+        codes, owners = codes[order], owners[order]
+        first = np.append(True, codes[1:] != codes[:-1])[:len(codes)]
+        several = ~first
+        several[:-1] |= ~first[1:]
+        counts = np.bincount(owners[several], minlength=len(sets)).astype(np.uint32)
+        owners[several] = SEVERAL
+        buckets, packed = deal([(codes[first] >> U64(32)).astype(np.uint32), owners[first]], codes[first], n_buckets)
+        n = len(buckets)
+        own = [[block % n_buckets], [block], [np.array(ids, np.int64).tobytes()], [counts.tobytes()], [None], [None]]
+        rest = [buckets, [block] * n, [None] * n, [None] * n, *packed]
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.array(a, f.type), b if isinstance(b, pa.Array) else pa.array(b, f.type)])
+             for a, b, f in zip(own, rest, out, strict=True)], schema=out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ids, sets, total = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in batches:
+            for part in slices(batch, 1):
+                for doc, own in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), size), strict=True):
+                    if doc is not None and len(own):
+                        ids.append(doc)
+                        sets.append(own)
+                        total += len(own)
+                    if total > BLOCK_SHINGLES or len(ids) == BLOCK_DOCUMENTS:
+                        yield look(ids, sets, block)
+                        block, ids, sets, total = block + 1, [], [], 0
+        if ids:
+            yield look(ids, sets, block)
+
+    def match(bucket: pd.DataFrame) -> pd.DataFrame:
+        own, posted = bucket[bucket["docs"].notna()], bucket[bucket["docs"].isna()]
+        found = pd.DataFrame({"block": posted["block"], "docs": None, "counts": None})
+        if len(posted):
+            codes = np.frombuffer(b"".join(posted["codes"]), np.uint32)
+            owners = np.frombuffer(b"".join(posted["owners"]), np.uint16)
+            row = np.repeat(np.arange(len(posted)), posted["owners"].str.len().to_numpy() // 2)
+            order = np.argsort(codes)
+            again = np.append(False, codes[order[1:]] == codes[order[:-1]])
+            again[:-1] |= again[1:]
+            # One that was found several times in its block is in two documents already.
+            several = np.zeros(len(codes), bool)
+            several[order[again]] = True
+            several &= owners != SEVERAL
+            pairs, counts = np.unique(row[several] << 16 | owners[several], return_counts=True)
+            edges = np.searchsorted(pairs >> 16, np.arange(len(posted) + 1))
+            packed = np.stack([pairs & 0xFFFF, counts], 1).astype(np.uint32)
+            found["counts"] = [packed[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
+        return pd.concat([own[["block", "docs", "counts"]], found])
+
+    def total(block: pd.DataFrame) -> pd.DataFrame:
+        own = block[block["docs"].notna()].iloc[0]
+        shared = np.frombuffer(own["counts"], np.uint32).astype(np.int64)
+        for packed in block.loc[block["docs"].isna(), "counts"]:
+            owner, count = np.frombuffer(packed, np.uint32).reshape(-1, 2).T
+            shared[owner] += count
+        return pd.DataFrame({"doc_id": np.frombuffer(own["docs"], np.int64), "shared": shared})
+
+    return (docs.mapInArrow(run, schema).groupBy("bucket").applyInPandas(match, "block bigint, docs binary, counts binary")
+            .groupBy("block").applyInPandas(total, "doc_id bigint, shared bigint"))
+
+
+def count_shingles(sets: DataFrame) -> np.ndarray:
+    """How often the n-grams of packed sets occur, in a table of fixed size that
     n-grams share by hash."""
     part_size = 2 ** SKETCH_BITS // SKETCH_PARTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 ** SKETCH_BITS, np.int64)
         for batch in batches:
-            for part in slices(batch, 1):
-                codes = np.concatenate(shingle_sets(part.column(1), size))
-                total += np.bincount((codes >> U64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
+            for packed in batch.column(0):
+                codes = np.frombuffer(packed.as_buffer(), np.uint64)
+                np.add.at(total, (codes >> U64(64 - SKETCH_BITS)).astype(np.int64), 1)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()),
                                               pa.array([p.tobytes() for p in np.split(total, SKETCH_PARTS)], pa.binary())], ["part", "counts"])
@@ -85,7 +175,7 @@ def count_shingles(docs: DataFrame, size: int) -> np.ndarray:
         return pd.DataFrame({"part": parts["part"][:1], "counts": [total.tobytes()]})
 
     schema = "part int, counts binary"
-    rows = docs.mapInArrow(run, schema).groupBy("part").applyInPandas(add, schema).collect()
+    rows = sets.select("codes").mapInArrow(run, schema).groupBy("part").applyInPandas(add, schema).collect()
     return np.frombuffer(b"".join(row.counts for row in sorted(rows, key=lambda r: r.part)) or bytes(8 * 2 ** SKETCH_BITS), np.int64)
 
 
@@ -104,49 +194,49 @@ def digest(codes: np.ndarray) -> bytes:
     return np.array([codes.sum(dtype=np.uint64), mix(codes ^ PLACES[63]).sum(dtype=np.uint64)]).tobytes()
 
 
-def sign(docs: DataFrame, levels, size: int, percent: int) -> DataFrame:
-    """For each document, the size of its set, a digest of the set, and its prefix."""
+def sign(docs: DataFrame, size: int) -> DataFrame:
+    """For each document, the size of its set and a digest of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 sets = shingle_sets(part.column(1), size)
-                digests = list(map(digest, sets))
-                prefixes = [rare_first(s, levels.value)[:prefix_length(len(s), percent) if len(s) else 0].tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "prefix"])
+                    [part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(digest, sets), pa.binary())],
+                    ["doc_id", "n_shingles", "digest"])
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, prefix binary")
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary")
 
 
-def post(signed: DataFrame, n_buckets: int) -> DataFrame:
-    """The prefix n-grams of all documents, dealt into buckets by hash. Within a
-    partition, documents with equal sets are posted once."""
+def pack_sets(docs: DataFrame, size: int) -> DataFrame:
+    """The sets of documents, packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
-            codes, docs, sizes, positions = [], [], [], []
-            for doc, n, own_digest, prefix in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                if n and doc is not None and own_digest not in seen:
-                    seen.add(own_digest)
-                    own = np.frombuffer(prefix, np.uint64)
-                    codes.append(own)
-                    docs.append(np.full(len(own), doc, np.int64))
-                    sizes.append(np.full(len(own), n, np.int32))
-                    positions.append(np.arange(len(own), dtype=np.int32))
-            if not codes:
-                continue
-            columns = [np.concatenate(c) for c in (codes, docs, sizes, positions)]
-            bucket = (mix(columns[0]) % U64(n_buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            ends = [*edges[1:].tolist(), len(order)]
-            packed = [[column[order[a:b]].tobytes() for a, b in zip(edges.tolist(), ends, strict=True)] for column in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[order[edges]]), *(pa.array(p, pa.binary()) for p in packed)],
-                                             ["bucket", "codes", "docs", "sizes", "positions"])
-
-    return signed.select("doc_id", "n_shingles", "digest", "prefix").mapInArrow(
-        run, "bucket bigint, codes binary, docs binary, sizes binary, positions binary")
+            for part in slices(batch, 1):
+                sets = [s.tobytes() for s in shingle_sets(part.column(1), size)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["doc_id", "codes"])
+
+    return docs.mapInArrow(run, "doc_id bigint, codes binary")
+
+
+def post(sets: DataFrame, levels, percent: int, n_buckets: int) -> DataFrame:
+    """The prefix n-grams of packed sets, dealt into buckets by hash."""
+    names = ["codes", "docs", "sizes", "positions"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [[], [], [], []]
+            for doc, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                own = np.frombuffer(packed.as_buffer(), np.uint64)
+                prefix = rare_first(own, levels.value)[:prefix_length(len(own), percent)]
+                values = prefix, np.full(len(prefix), doc), np.full(len(prefix), len(own), np.int32), np.arange(len(prefix), dtype=np.int32)
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value)
+            if columns[0]:
+                columns = [np.concatenate(c) for c in columns]
+                buckets, packed = deal(columns, columns[0], n_buckets)
+                yield pa.RecordBatch.from_arrays([buckets, *packed], ["bucket", *names])
+
+    return sets.select("doc_id", "codes").mapInArrow(run, ", ".join(["bucket bigint", *(f"{n} binary" for n in names)]))
 
 
 def meet(postings: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -224,42 +314,32 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
     Words are what lies between white space, with A-Z in lower case. A null, empty
     or blank text has no n-grams and is linked with nothing. Rows that repeat an id
-    each get their own row; a null id is linked with nothing. Other columns are not read."""
+    and its text each get their own row; a null id is linked with nothing. Other columns are not read."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    levels = context.broadcast(frequency_levels(count_shingles(docs, size)))
-    signed = written(sign(docs, levels, size, percent), "signatures")
-
-    postings = signed.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
-    buckets = post(signed, 1 + postings // 8 // POSTINGS_PER_BUCKET).groupBy("bucket")
-    edges = written(buckets.applyInPandas(lambda p: meet(p, percent), "a bigint, b bigint"), "similar-edges")
-    near = connected_components(edges)
+    signed = written(sign(docs, size), "signatures")
+    n_buckets = 1 + (signed.agg(F.sum("n_shingles")).first()[0] or 0) // (4 * POSTINGS_PER_BUCKET)
+
+    # Documents with equal sets are represented by the one with the smallest id.
+    same = ["digest", "n_shingles"]
+    smallest = written(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("own_id")), "distinct-sets")
+    partly_shared = count_shared(docs, size, n_buckets).groupBy("doc_id").agg(F.max("shared").alias("shared"))
+    open_sets = written(smallest.join(partly_shared, smallest["own_id"] == partly_shared["doc_id"])
+                        .where(100 * F.col("shared") >= percent * F.col("n_shingles")).select("doc_id"), "open-sets")
+    sets = written(pack_sets(docs.join(open_sets, "doc_id", "left_semi").dropDuplicates(["doc_id"]), size), "packed-sets")
+
+    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(count_shingles(sets)))
+    postings = (sets.agg(F.sum(F.octet_length("codes"))).first()[0] or 0) * (100 - percent) // 800
+    buckets = post(sets, levels, percent, 1 + postings // POSTINGS_PER_BUCKET).groupBy("bucket")
+    near = connected_components(buckets.applyInPandas(lambda p: meet(p, percent), "a bigint, b bigint"))
     near = near.union(near.select("component", "component").distinct())
 
-    def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 0):
-                sets = shingle_sets(part.column(0), size)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(1), pa.array(map(digest, sets), pa.binary()), pa.array(map(len, sets), pa.int64()),
-                     pa.array([rare_first(s, levels.value).tobytes() for s in sets], pa.binary())],
-                    ["component", "digest", "n_shingles", "codes"])
-
     def link_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("digest", ignore_index=True)
-        label = link([np.frombuffer(s, np.uint64) for s in group["codes"]], percent)
-        return group[["component", "digest", "n_shingles"]].assign(label=label)
-
-    sets = docs.join(near, docs["doc_id"] == near["node"]).select("text", "component").mapInArrow(
-        add_sets, "component bigint, digest binary, n_shingles bigint, codes binary")
-    linked = written(sets.groupBy("component").applyInPandas(
-        link_group, "component bigint, digest binary, n_shingles bigint, label bigint"), "linked-sets")
-
-    # Each distinct set takes the smallest id among its documents, and then among all sets linked with it.
-    same, group = ["digest", "n_shingles"], ["component", "label"]
-    smallest = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("own_id"))
-    labelled = linked.join(smallest, same)
-    reached = labelled.join(labelled.groupBy(*group).agg(F.min("own_id").alias("reached_id")), group).select(*same, "reached_id")
-    classes = smallest.join(reached, same, "left").select(*same, F.coalesce("reached_id", "own_id").alias("class_id"))
+        group = group.sort_values("doc_id", ignore_index=True)
+        label = link([rare_first(np.frombuffer(s, np.uint64), levels.value) for s in group["codes"]], percent)
+        return pd.DataFrame({"own_id": group["doc_id"], "linked_id": group["doc_id"].to_numpy()[label]})
+
+    linked = (sets.join(near, sets["doc_id"] == near["node"]).select("doc_id", "component", "codes")
+              .groupBy("component").applyInPandas(link_group, "own_id bigint, linked_id bigint"))
+    classes = smallest.join(linked, "own_id", "left").select(*same, F.coalesce("linked_id", "own_id").alias("class_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
-    return signed.drop("prefix").join(classes, same, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return signed.join(classes, same, "left").select("doc_id", "n_shingles", component.alias("component_id"))
