@@ -25,7 +25,7 @@ from clickpaths.plans import catalog
 # A document is contaminated when at least one word in 20 lies in a benchmark passage.
 CONTAMINATED_SHARE = 20
 # A document counts as toxic from this chance on.
-TOXIC_CHANCE = 0.6
+TOXIC_CHANCE = 0.5
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

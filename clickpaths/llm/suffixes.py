@@ -63,43 +63,58 @@ def sort_directly(starts: np.ndarray, words: np.ndarray, whole: np.ndarray, dept
     return starts
 
 
-def sort_suffixes(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """The starts of all suffixes of a byte array in order of their first `depth`
-    bytes at least. `words` comes from `eight_bytes(text, depth)`."""
+def with_sources(wanted: np.ndarray, direct: np.ndarray) -> np.ndarray:
+    """The wanted starts and those that they follow from: the ones after each, up to
+    the next suffix that is sorted directly."""
+    starts = np.flatnonzero(wanted)
+    sorted_starts = np.append(np.flatnonzero(direct), len(wanted) - 1)
+    last = sorted_starts[np.minimum(np.searchsorted(sorted_starts, starts), len(sorted_starts) - 1)]
+    change = np.zeros(len(wanted) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, last + 1, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def sort_suffixes(text: np.ndarray, wanted: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
+    """The `wanted` starts of suffixes (a mask) in order of their first `depth` bytes
+    at least. `words` comes from `eight_bytes(text, depth)`."""
     n = len(text)
-    if not n:
+    if not wanted.any():
         return np.zeros(0, np.int64)
     sums, starts = byte_sums(text), np.arange(n)
     whole = codes_between(sums, starts, np.minimum(starts + depth, n))
-    direct = sort_directly(np.flatnonzero(smaller_than_next(text)), words, whole, depth)
+    direct = smaller_than_next(text)
+    needed = with_sources(wanted, direct)
+    direct = sort_directly(np.flatnonzero(direct & needed), words, whole, depth)
     bounds = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    waiting[text[-1]].append(np.flatnonzero(needed[n - 1:]) + n - 1)
     done = []
     for byte in range(256):
         bucket, wave = [], np.concatenate(waiting[byte]) if waiting[byte] else starts[:0]
         while len(wave):
             bucket.append(wave)
             before = wave[wave > 0] - 1
-            wave = before[text[before] == byte]
+            wave = before[(text[before] == byte) & needed[before]]
         full = np.concatenate([*bucket, direct[bounds[byte]:bounds[byte + 1]]])
         done.append(full)
         before = full[full > 0] - 1
         first = text[before]
-        before, first = before[first > byte], first[first > byte]
+        larger = (first > byte) & needed[before]
+        before, first = before[larger], first[larger]
         order = np.argsort(first, kind="stable")
         edges = np.flatnonzero(np.diff(first[order].astype(np.int16), prepend=-1))
         for part in np.split(order, edges[1:]) if len(edges) else []:
             waiting[first[part[0]]].append(before[part])
-    return np.concatenate(done)
+    order = np.concatenate(done)
+    return order[wanted[order]]
 
 
 def repeated_starts(text: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarray:
     """Which of the `wanted` starts (a mask) begin `length` bytes that also begin at
     another one. Neighbours in suffix order are compared byte by byte."""
     words = eight_bytes(text, length)
-    order = sort_suffixes(text, words, length)
-    order = order[wanted[order]]
+    order = sort_suffixes(text, wanted, words, length)
     left, right = order[:-1], order[1:]
     equal = np.arange(len(left))
     for deeper in range(0, length, 8):

@@ -10,7 +10,6 @@ of document ids.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,8 +120,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         ids[row["rank"]] = row["id"]
     docs = spark.read.parquet(f"{folder}/documents")
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    # One row for each partition that was written.
-    parts = docs.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    # One row for each partition that was written, so small enough to broadcast at any size.
+    parts = F.broadcast(docs.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before")))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, part int, start bigint, n_tokens bigint, ids binary"
     out = arrow_schema(schema)
 

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-MOST_KNOWN = 2_000_000
+MOST_KNOWN = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -29,8 +29,9 @@ class WordIds(dict):
             self.clear()
         if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():
+            # Such a word reaches the vocabulary as it is, so the slower steps before that are left out.
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], ID).tobytes() if word.islower() else self[word.lower()]
         else:
             ids = encode(self.tokenizer, word)
         self[word] = ids

@@ -23,6 +23,8 @@ from clickpaths.llm.words import ALPHANUMERIC, U64, Words, slices, split_words,
 FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6, 8)
 RATE = 500
+# A feature is used when it tells the labels apart by this many standard errors.
+LEAST_ERRORS = 4
 
 
 @dataclass
@@ -42,6 +44,16 @@ def features(words: Words) -> list[np.ndarray]:
             for codes in (words.codes, *(words.stems(size) for size in STEM_BYTES))]
 
 
+def telling_features(text: np.ndarray, feature: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Which features occur in a share of the marked texts that differs from their
+    share of the others by more than chance allows."""
+    sizes = np.bincount(marked, minlength=2)
+    shares = [np.bincount(feature[marked[text] == label], minlength=2 ** FEATURE_BITS) / max(1, sizes[label]) for label in (0, 1)]
+    overall = (shares[0] * sizes[0] + shares[1] * sizes[1]) / len(marked)
+    error = np.sqrt(overall * (1 - overall) * (1 / np.maximum(sizes, 1)).sum())
+    return np.abs(shares[1] - shares[0]) > LEAST_ERRORS * error + 1e-9
+
+
 def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 120, penalty: float = 1e-3) -> SeverityModel:
     """Fits weights and thresholds to texts given as their words' features. Each
     grade counts alike, however many texts have it."""
@@ -50,9 +62,9 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, steps: int = 120, penalty:
     feature = np.concatenate(texts)
     pairs, counts = np.unique(text.astype(np.int64) << FEATURE_BITS | feature, return_counts=True)
     text, feature = pairs >> FEATURE_BITS, pairs & (size - 1)
-    common = np.bincount(feature, minlength=size)[feature] >= 3
+    telling = telling_features(text, feature, grades > 0)[feature]
     value = np.sqrt(counts * RATE / np.maximum([len(t) for t in texts], 1)[text])
-    text, feature, value = text[common], feature[common], value[common]
+    text, feature, value = text[telling], feature[telling], value[telling]
 
     levels = np.arange(1, grades.max() + 1)
     exceeds = grades[:, None] >= levels

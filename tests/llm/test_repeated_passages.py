@@ -30,8 +30,10 @@ def test_suffixes_are_sorted(kind):
     random = rng()
     for n in [0, 1, 2, 3, 50, 700]:
         text = np.frombuffer(bytes(random.choice(kind) for _ in range(n)), np.uint8)
-        order, raw = sort_suffixes(text, eight_bytes(text, 1000), 1000), text.tobytes()
-        assert order.tolist() == sorted(range(n), key=lambda i: raw[i:])
+        words, raw = eight_bytes(text, 1000), text.tobytes()
+        for share in (1, 0.3, 0.02):
+            wanted = np.array([random.random() < share for _ in range(n)], bool)
+            assert sort_suffixes(text, wanted, words, 1000).tolist() == sorted(np.flatnonzero(wanted), key=lambda i: raw[i:])
 
 
 def test_repeated_starts_at_any_depth():
