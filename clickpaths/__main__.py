@@ -17,6 +17,7 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpaths.config import build_session
@@ -69,6 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def print_rows(df: DataFrame) -> None:
+    """Prints every row, tab-separated under its column names, a partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=None)
@@ -93,13 +101,12 @@ def main(argv: list[str] | None = None) -> int:
         exports.write_clicks_csv(click_source.usable_clicks(typed), args.out,
                                  "append" if args.append else "overwrite")
     elif args.command == "runs":
-        results.list_runs(results.read_results_store(spark, args.store)).orderBy("run_id").show(
-            1000, truncate=False)
+        print_rows(results.list_runs(results.read_results_store(spark, args.store)).orderBy("run_id"))
     elif args.command == "show":
         rankings = results.load_rankings(results.read_results_store(spark, args.store)).where(
             F.col("run_id") == args.run)
-        results.show_rankings(rankings).orderBy("rank").show(1000, truncate=False)
-        ranking.sankey_edges(rankings.where(F.size("path") > 0), args.page).show(1000, truncate=False)
+        print_rows(results.show_rankings(rankings).orderBy("rank"))
+        print_rows(ranking.sankey_edges(rankings.where(F.size("path") > 0), args.page))
     return 0
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from clickpaths.schema import CLICK_FIELDS, WIRE_CLICK
 
@@ -60,8 +61,12 @@ def decode_click_json(text: str | Column) -> Column:
     literal) gives a struct whose fields are all null. Other fields are ignored.
     """
     trimmed = strip_space(text)
-    parsed = F.from_json(trimmed, WIRE_CLICK)
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
+    # A parser stops after the first complete value. Inside a list, more text
+    # after that value is an error or a second element.
+    wrapped = F.concat(F.lit('{"clicks":['), trimmed, F.lit("]}"))
+    clicks = F.from_json(wrapped, StructType().add("clicks", ArrayType(WIRE_CLICK)), {"allowSingleQuotes": "false"})["clicks"]
+    parsed = clicks[0]
+    is_object = trimmed.startswith("{") & (F.size(clicks) == 1)
     return F.struct(
         *[F.when(is_object, parsed.getField(name)).alias(name) for name in CLICK_FIELDS]
     )

@@ -16,6 +16,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{table_file(name)}"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A pattern that matches table `name` alone. A stream accepts it whether the
+    table is one file or a folder of part files."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table `name` under `root`, read lazily so filters and column
     selections reach the Parquet scan."""

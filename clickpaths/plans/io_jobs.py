@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickpaths.config import new_work_dir
 from clickpaths.operators import paths, ranking
-from clickpaths.plans.catalog import read_table, table_file
+from clickpaths.plans.catalog import read_table, stream_path
 from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, partition_ranking, rank_partition, typed_clicks
 from clickpaths.sources import clicks as click_source
 from clickpaths.sources import exports, messages, results
@@ -48,7 +48,7 @@ def ingest_click_stream(spark: SparkSession, root: str) -> DataFrame:
     its root."""
     work = new_work_dir(spark, "ingest")
     settings = ingest.IngestSettings(table_path=f"{work}/click_master", checkpoint=f"{work}/checkpoint")
-    source = ingest.read_message_files(spark, root, name_glob=table_file("click_messages"))
+    source = ingest.read_message_files(spark, stream_path(root, "click_messages"))
     ingest.ingest_available(spark, source, settings)
     return ingest.read_ingested(spark, settings)
 

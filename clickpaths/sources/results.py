@@ -23,10 +23,12 @@ _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 def read_results_store(spark: SparkSession, root: str) -> DataFrame:
     """Every text line of every object under `root`, as (object_key, line).
     The key is the file path relative to `root`; empty files give no line."""
-    base = re.sub(_SCHEME, "", root.rstrip("/"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    folder = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder)
+    base = re.sub(_SCHEME, "", folder.toUri().toASCIIString())
     text = spark.read.option("recursiveFileLookup", "true").text(root)
     path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "")
-    key = F.substring(path, len(base) + 2, 1 << 30)
+    key = F.url_decode(F.replace(F.substring(path, len(base) + 2, 1 << 30), F.lit("+"), F.lit("%2B")))
     return text.select(key.alias("object_key"), F.col("value").alias("line"))
 
 

@@ -84,10 +84,13 @@ def read_ingested(spark: SparkSession, settings: IngestSettings) -> DataFrame:
 
 def ingest_available(spark: SparkSession, source: DataFrame, settings: IngestSettings,
                      timeout_s: float | None = None) -> None:
-    """Runs the ingest query once over all available messages and waits."""
+    """Runs the ingest query once over all available messages and waits. If that
+    takes longer than `timeout_s`, it stops and raises TimeoutError; a later run
+    with the same settings goes on from there."""
     query = persist_stream(source, settings, once=True)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"messages were left after {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
