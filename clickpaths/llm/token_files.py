@@ -80,36 +80,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ranks = np.zeros(2 ** 16, np.uint32)
     ranks[[row.id for row in counts]] = np.arange(len(counts))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = [ranks[np.frombuffer(packed.as_buffer(), np.uint16)] for packed in batch.column(1)]
-            control, data = zip(*map(pack, numbers), strict=True) if numbers else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, numbers), pa.int64()),
-                                              pa.array(control, pa.binary()), pa.array(data, pa.binary())], schema=out)
-
     id_type = ids.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_tokens bigint, control binary, data binary"
-    out = arrow_schema(schema)
-    ordered = ids.mapInArrow(run, schema).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    number_tokens(ordered, schema).write.parquet(f"{folder}/documents")
-
-
-def number_tokens(ordered: DataFrame, schema: str) -> DataFrame:
-    """Adds `part`, the number of the partition, and `start`, the tokens before each
-    document in it."""
-    schema += ", part int, start bigint"
+    schema = f"doc_id {id_type}, n_tokens bigint, control binary, data binary, part int, start bigint"
     out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Packs documents and counts the tokens before each in its partition."""
         before, part = 0, TaskContext.get().partitionId()
         for batch in batches:
-            ends = before + np.cumsum(batch.column(1).to_numpy())
-            starts = ends - batch.column(1).to_numpy()
-            before = int(ends[-1]) if len(ends) else before
+            numbers = [ranks[np.frombuffer(packed.as_buffer(), np.uint16)] for packed in batch.column(1)]
+            control, data = zip(*map(pack, numbers), strict=True) if numbers else ((), ())
+            lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+            ends = before + np.cumsum(lengths)
+            before += int(lengths.sum())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(ends), part, np.int32)), pa.array(starts)], schema=out)
+                [batch.column(0), pa.array(lengths), pa.array(control, pa.binary()), pa.array(data, pa.binary()),
+                 pa.array(np.full(len(numbers), part, np.int32)), pa.array(ends - lengths)], schema=out)
 
-    return ordered.mapInArrow(run, schema)
+    # Sorted before they are packed: choosing the ranges runs all steps before it once more.
+    ordered = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(run, schema).write.parquet(f"{folder}/documents")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

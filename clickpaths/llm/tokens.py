@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -10,6 +11,8 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 MOST_KNOWN = 1_000_000
+# Special tokens end with ">", so that one is never cut off a word.
+ENDINGS = string.punctuation.replace(">", "")
 
 
 def default_tokenizer() -> str:
@@ -19,24 +22,33 @@ def default_tokenizer() -> str:
 
 class WordIds(dict):
     """Ids of words, packed, each worked out when first asked for. A word's case
-    and a full stop or comma after it don't change the ids of the rest."""
+    and the punctuation after it don't change the ids of the rest."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        # How the vocabulary writes the letters that take one byte in Latin-1.
+        letters = [chr(code) for code in range(256) if chr(code).isalpha()]
+        self.written = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > MOST_KNOWN:
             self.clear()
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            # Such a word reaches the vocabulary as it is, so the slower steps before that are left out.
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], ID).tobytes() if word.islower() else self[word.lower()]
+        stem = word.rstrip(ENDINGS)
+        if stem and stem != word and stem[-1].isalnum():
+            ids = self[stem] + self[word[len(stem):]]
+        elif word.isalpha() and max(word) < "\u0100":
+            # Such a word needs no more than lower case and the vocabulary's letters, so the slower general steps are left out.
+            lower = word.lower()
+            ids = self.ids_of(lower) if lower == word else self[lower]
         else:
             ids = encode(self.tokenizer, word)
         self[word] = ids
         return ids
 
+    def ids_of(self, word: str) -> bytes:
+        letters = word if word.isascii() else word.translate(self.written)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], ID).tobytes()
+
 
 def encode(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()

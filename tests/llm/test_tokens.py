@@ -30,6 +30,14 @@ def test_word_lookup_equals_the_tokenizer():
         assert np.frombuffer(encode(text or ""), "<u4").tolist() == plain_ids(text), text
 
 
+def test_endings_special_tokens_and_accents_keep_their_ids():
+    texts = ["foo<|endoftext|>", "<|endoftext|>!!", "x<|endoftext|>y..", "don't''", "l'été'", "ÉTÉ&&&", "µm", "ªº", "ß.", "á!",
+             "1,000.", "½.", "''s", "it's.'s", "A'S!", "İx", "ΣΑΣ.", "x'!s", "foo.>", "a\u00a0b.", "e\u0301.", "가", "x_y_", "ſt."]
+    encode = encoder(default_tokenizer())
+    for text in [*texts, " ".join(texts)]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain_ids(text), text
+
+
 def test_packed_numbers_round_trip():
     random = np.random.default_rng(3)
     for n in range(40):
