@@ -82,6 +82,42 @@ def user_histories(clicks: DataFrame,
         "n_clicks", F.size("clicks").cast("int"))
 
 
+def path_pieces(sequenced: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """What each distinct click adds to the paths: the group columns and a struct
+    `p` with its path number, place `k`, page `t`, copies `n`, flag `s`, time `e`,
+    and `run`, true when the copies are one-page paths of their own."""
+    def piece(path_no, n, run):
+        return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
+                        F.col("pageid_target").alias("t"), n.cast("bigint").alias("n"),
+                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"), F.lit(run).alias("run"))
+
+    status = F.col("case_status")
+    # A resolving click ends its path once; its further copies are new paths.
+    own = piece(F.col("first_path_no"), F.when(status, F.lit(1)).otherwise(F.col("copies")), False)
+    run = piece(F.col("first_path_no") + 1, F.col("copies") - 1, True)
+    return sequenced.select(
+        *group_cols,
+        F.explode(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))).alias("p"))
+
+
+def path_lengths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
+                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+    """Length and flag of every path, without its pages: the group columns,
+    path_no, path_length, resolved and `occurrences`, as in `path_occurrences`.
+
+    Lengths are sums, so a path of any length takes one small row, and tasks add
+    up their clicks before the shuffle."""
+    group_cols = list(group_cols)
+    pieces = path_pieces(sequence_clicks(clicks, group_cols, chunk_ms, dense_rows), group_cols)
+    summed = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
+        F.sum("p.n").alias("n"), F.bool_or("p.s").alias("resolved"), F.bool_or("p.run").alias("run"))
+    one = F.lit(1).cast("bigint")
+    return summed.select(
+        *group_cols, "path_no", "resolved",
+        F.when(F.col("run"), one).otherwise(F.col("n")).alias("path_length"),
+        F.when(F.col("run"), F.col("n")).otherwise(one).alias("occurrences"))
+
+
 def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
                      chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
                      sequenced: DataFrame | None = None) -> DataFrame:
@@ -101,19 +137,7 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     """
     group_cols = list(group_cols)
     seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
-
-    def piece(path_no, n, run):
-        return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
-                        F.col("pageid_target").alias("t"), n.cast("bigint").alias("n"),
-                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"), F.lit(run).alias("run"))
-
-    status = F.col("case_status")
-    # A resolving click ends its path once; its further copies are new paths.
-    own = piece(F.col("first_path_no"), F.when(status, F.lit(1)).otherwise(F.col("copies")), False)
-    run = piece(F.col("first_path_no") + 1, F.col("copies") - 1, True)
-    pieces = seq.select(
-        *group_cols,
-        F.explode(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))).alias("p"))
+    pieces = path_pieces(seq, group_cols)
     built = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
         F.sort_array(F.collect_list(F.col("p").dropFields("path_no"))).alias("cs"))
 

@@ -64,6 +64,23 @@ def paths_ending_at(frequencies: DataFrame, page: int) -> DataFrame:
     return frequencies.where(last_element("path") == F.lit(page))
 
 
+def shortest_paths(frequencies: DataFrame) -> DataFrame:
+    """For each first and last page, the paths between them with the fewest
+    pages, all ties kept, beside the number and mean length of all such paths.
+
+    Takes non-empty paths. Each pair of pages is summed up on its own and joined
+    back, so no task has to hold all paths of a common pair."""
+    ends = ["start_page", "resolving_page"]
+    found = frequencies.select(
+        F.element_at("path", 1).alias("start_page"), last_element("path").alias("resolving_page"), "path",
+        F.size("path").cast("int").alias("path_length"), "count")
+    pairs = found.groupBy(*ends).agg(
+        F.min("path_length").alias("path_length"), F.sum("count").alias("group_paths"),
+        (F.sum(F.col("count").cast("double") * F.col("path_length")) / F.sum("count")).alias("mean_length"))
+    return found.join(pairs, [*ends, "path_length"]).select(
+        *ends, "path", "path_length", "count", "group_paths", "mean_length")
+
+
 def sankey_edges(frequencies: DataFrame, page: int) -> DataFrame:
     """Sankey edges into `page` from a frequency table or ranking.
 

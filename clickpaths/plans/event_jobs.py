@@ -49,7 +49,7 @@ def events_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def events_path_length_stats(spark: SparkSession, root: str) -> DataFrame:
     """Number, mean length and population variance of resolved paths."""
-    return metrics.path_length_stats(event_occurrences(spark, root))
+    return metrics.path_length_stats(paths.path_lengths(event_clicks(spark, root)))
 
 
 def events_turnarounds(spark: SparkSession, root: str) -> DataFrame:

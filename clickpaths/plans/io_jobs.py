@@ -82,6 +82,12 @@ def json_lines_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return ranking.path_frequencies(paths.path_occurrences(_usable(decoded)))
 
 
+def json_lines_top_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 most frequent paths of all JSON-lines click files, numbered and
+    shown as text, to set beside the master table's ranking."""
+    return ranking.ranked_labels(ranking.top_paths(json_lines_path_frequencies(spark, root)))
+
+
 def count_prefix_paths(lines: DataFrame, prefix: str, results_root: str,
                        started_at: dt.datetime) -> str:
     """The count job: the number of distinct paths in the click files whose

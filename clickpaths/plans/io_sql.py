@@ -1,8 +1,7 @@
 """DuckDB statements that state what the message, click-file, export and
 results-store jobs return. They read views named after the tables."""
 
-from clickpaths.plans.master_sql import INTEGER_SQL
-from clickpaths.plans.master_sql import edges_sql, label, paths_cte
+from clickpaths.plans.master_sql import INTEGER_SQL, edges_sql, label, paths_cte, top_sql
 from clickpaths.sources.messages import MAX_EPOCH_MS, MIN_EPOCH_MS
 
 _STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
@@ -72,6 +71,7 @@ PARSE_CLICK_JSON_LINES_SQL = "SELECT * FROM " + _json_lines("20250604")
 JSON_LINES_PATH_FREQUENCIES_SQL = paths_cte(source=_as_master(_json_lines(None), False)) + """
 SELECT path, count FROM freq"""
 
+JSON_LINES_TOP_PATHS_SQL = paths_cte(source=_as_master(_json_lines(None), False)) + "\n" + top_sql("freq")
 COUNT_DAY_FILE_PATHS_SQL = paths_cte(source=_as_master(_json_lines("20250604"), False)) + """
 SELECT count(*)::BIGINT AS distinct_paths FROM freq"""
 

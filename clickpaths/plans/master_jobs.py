@@ -162,6 +162,12 @@ def paths_ending_at_page(spark: SparkSession, root: str) -> DataFrame:
     return ranking.paths_ending_at(path_frequencies(spark, root), SANKEY_PAGE)
 
 
+def shortest_resolved_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The shortest ways to success: from each first page to each resolving page,
+    and how much longer customers' paths between them are on average."""
+    return ranking.shortest_paths(resolved_path_frequencies(spark, root))
+
+
 def sankey_edges_complete(spark: SparkSession, root: str) -> DataFrame:
     """Sankey edges into page 1 from every distinct path."""
     return ranking.sankey_edges(path_frequencies(spark, root), SANKEY_PAGE)
@@ -176,7 +182,7 @@ def sankey_edges_top1000(spark: SparkSession, root: str) -> DataFrame:
 
 def path_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many paths have each length, and their share of all paths."""
-    return metrics.path_length_distribution(master_occurrences(spark, root))
+    return metrics.path_length_distribution(paths.path_lengths(_clicks(spark, root)))
 
 
 def flag_turnarounds(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +198,12 @@ def turnaround_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_path_length(spark: SparkSession, root: str) -> DataFrame:
     """The average length of resolved paths."""
-    return metrics.mean_path_length(master_occurrences(spark, root))
+    return metrics.mean_path_length(paths.path_lengths(_clicks(spark, root)))
 
 
 def path_length_variance(spark: SparkSession, root: str) -> DataFrame:
     """The population variance of resolved path lengths."""
-    return metrics.path_length_variance(master_occurrences(spark, root))
+    return metrics.path_length_variance(paths.path_lengths(_clicks(spark, root)))
 
 
 # Per-partition runs -------------------------------------------------------

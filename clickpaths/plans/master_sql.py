@@ -97,6 +97,13 @@ PATH_FREQUENCIES_SQL = PATHS_CTE + "\nSELECT path, count FROM freq"
 PATH_FREQUENCIES_WITH_EMPTY_SQL = PATHS_CTE + "\nSELECT path, count FROM freq_empty"
 RESOLVED_PATH_FREQUENCIES_SQL = PATHS_CTE + """
 SELECT path, count(*)::BIGINT AS count FROM paths WHERE resolved GROUP BY path"""
+SHORTEST_RESOLVED_PATHS_SQL = PATHS_CTE + """,
+found AS (SELECT path[1] AS start_page, path[len(path)] AS resolving_page, path, len(path)::INT AS path_length,
+                 count(*)::BIGINT AS count FROM paths WHERE resolved GROUP BY path),
+pairs AS (SELECT start_page, resolving_page, min(path_length) AS path_length, sum(count)::BIGINT AS group_paths,
+                 sum(count * path_length) / sum(count) AS mean_length FROM found GROUP BY ALL)
+SELECT start_page, resolving_page, path, path_length, count, group_paths, mean_length
+FROM found JOIN pairs USING (start_page, resolving_page, path_length)"""
 DISTINCT_PATH_COUNT_SQL = PATHS_CTE + "\nSELECT count(*)::BIGINT AS distinct_paths FROM freq"
 DISTINCT_PATH_COUNT_WITH_EMPTY_SQL = PATHS_CTE + "\nSELECT count(*)::BIGINT AS distinct_paths FROM freq_empty"
 RANKED_TOP_PATHS_SQL = PATHS_CTE + "\n" + top_sql("freq")

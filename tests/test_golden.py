@@ -111,6 +111,20 @@ def test_edge_case_length_stats(edge_cases):
     assert stats.var_length == pytest.approx(1.5)
 
 
+def test_summed_lengths_equal_those_of_whole_paths(edge_cases):
+    columns = ["userid", "path_no", "resolved", "path_length", "occurrences"]
+    whole = paths.path_occurrences(edge_cases).select(*columns).collect()
+    assert sorted(map(tuple, paths.path_lengths(edge_cases).select(*columns).collect())) == sorted(map(tuple, whole))
+
+
+def test_shortest_resolved_paths_keep_ties_and_count_longer_ones(spark):
+    found = [([3, 5], 2), ([3, 4, 3, 5], 1), ([5], 4), ([1, 2, 9], 1), ([1, 3, 9], 3)]
+    rows = ranking.shortest_paths(spark.createDataFrame(found, "path array<int>, count bigint")).collect()
+    assert sorted((r.path, r.start_page, r.resolving_page, r.path_length, r["count"], r.group_paths, round(r.mean_length, 3))
+                  for r in rows) == [([1, 2, 9], 1, 9, 3, 1, 4, 3.0), ([1, 3, 9], 1, 9, 3, 3, 4, 3.0),
+                                     ([3, 5], 3, 5, 2, 2, 3, 2.667), ([5], 5, 5, 1, 4, 4, 1.0)]
+
+
 def test_turnaround_needs_a_different_middle_page(spark):
     rows = [(i, 1, None, p, False) for i, p in enumerate([7, 7, 7, 3, 4, 3, 3])]
     occ = paths.expand_occurrences(paths.path_occurrences(clicks_df(spark, rows)))

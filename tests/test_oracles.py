@@ -11,6 +11,7 @@ CASES = {
     "path_frequencies_with_empty": (master_jobs.path_frequencies_with_empty,
                                     master_sql.PATH_FREQUENCIES_WITH_EMPTY_SQL),
     "resolved_path_frequencies": (master_jobs.resolved_path_frequencies, master_sql.RESOLVED_PATH_FREQUENCIES_SQL),
+    "shortest_resolved_paths": (master_jobs.shortest_resolved_paths, master_sql.SHORTEST_RESOLVED_PATHS_SQL),
     "distinct_path_count": (master_jobs.distinct_path_count, master_sql.DISTINCT_PATH_COUNT_SQL),
     "distinct_path_count_with_empty": (master_jobs.distinct_path_count_with_empty,
                                        master_sql.DISTINCT_PATH_COUNT_WITH_EMPTY_SQL),
@@ -51,6 +52,7 @@ CASES = {
     "stream_day_ranking": (io_jobs.stream_day_ranking, io_sql.STREAM_DAY_RANKING_SQL),
     "parse_click_json_lines": (io_jobs.parse_click_json_lines, io_sql.PARSE_CLICK_JSON_LINES_SQL),
     "json_lines_path_frequencies": (io_jobs.json_lines_path_frequencies, io_sql.JSON_LINES_PATH_FREQUENCIES_SQL),
+    "json_lines_top_paths": (io_jobs.json_lines_top_paths, io_sql.JSON_LINES_TOP_PATHS_SQL),
     "count_day_file_paths": (io_jobs.count_day_file_paths, io_sql.COUNT_DAY_FILE_PATHS_SQL),
     "rank_day_paths": (io_jobs.rank_day_paths, io_sql.RANK_DAY_PATHS_SQL),
     "export_clicks_csv": (io_jobs.export_clicks_csv, io_sql.EXPORT_CLICKS_CSV_SQL),
@@ -61,7 +63,7 @@ CASES = {
 }
 
 # Queries checked on the small table copy with nulls, repeats and odd keys.
-ODD = ["path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
+ODD = ["shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
        "typed_clicks", "derive_click_origin", "user_histories", "unusable_clicks", "turnaround_rates",
        "decode_click_messages", "late_click_hours", "stream_day_ranking", "json_lines_path_frequencies",
        "show_run_rankings", "run_sankey_edges", "events_top_paths_with_empty", "events_path_records"]

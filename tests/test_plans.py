@@ -76,3 +76,11 @@ def test_dense_chunks_are_split_through_a_broadcast_list(spark, sf001):
     text = executed(master_jobs.path_frequencies(spark, sf001))
     assert "hashpartitioning(userid" in text and "piece" in text
     assert "BroadcastExchange" in text and "LeftOuter" in text
+
+
+@pytest.mark.parametrize("job", [
+    master_jobs.path_length_distribution, master_jobs.mean_path_length, master_jobs.path_length_variance,
+    event_jobs.events_path_length_stats,
+])
+def test_lengths_are_summed_without_gathering_pages(spark, sf001, job):
+    assert "collect_list" not in executed(job(spark, sf001))
