@@ -4,7 +4,9 @@ Each element of a page is weighed by its characters per tag, less for text that
 sits in links. An element's density sum adds up its children; the article is the
 subtree where that sum is largest, widened to the ancestors that are denser than
 the page body as a whole. Elements that by their tag, role or class are not part of
-an article (menus, adverts, forms, comments and the like) are left out first.
+an article (menus, adverts, forms, comments and the like) are left out first. A class,
+an id or a form tag alone decides that only for small parts of a page, since wrappers
+of whole articles have names like "content-sidebar-wrap" too.
 """
 
 from __future__ import annotations
@@ -30,12 +32,15 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
-LEFT_OUT_TAGS = frozenset("nav footer aside form button select dialog menu head object canvas audio video".split())
+LEFT_OUT_TAGS = frozenset("nav footer aside button select dialog menu head object canvas audio video".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social
     sponsor sponsored subscribe toolbar""".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# An element with less than one in so many of a page's unlinked characters is a small part of it. Beside an article, so is a short text.
+SMALL_PART = 4
+SHORT_TEXT = 300
 
 
 @dataclass
@@ -46,6 +51,7 @@ class Element:
     left_out: bool
     linked: bool
     in_article: bool = False
+    doubtful: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -62,17 +68,18 @@ class Page:
     texts: list[tuple[int, str, bool]] = field(default_factory=list)
 
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is by its own description not part of an article."""
+def is_left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is by its own description not part of an article, and
+    whether its name, or being a form, makes that likely."""
     if tag in LEFT_OUT_TAGS or tag == "header" and not in_article:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, tag == "form"
     values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
     names = set(re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
     return ("hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-            or values.get("role") in LEFT_OUT_ROLES or not names.isdisjoint(LEFT_OUT_NAMES)
-            or "header" in names and not in_article)
+            or values.get("role") in LEFT_OUT_ROLES,
+            tag == "form" or not names.isdisjoint(LEFT_OUT_NAMES) or "header" in names and not in_article)
 
 
 def parse(source: str) -> Page:
@@ -123,8 +130,8 @@ def parse(source: str) -> Page:
             elif tag in CLOSES:
                 close(*CLOSES[tag])
             above = elements[opened[-1]]
-            left_out = above.left_out or is_left_out(tag, match["attributes"], above.in_article)
-            elements.append(Element(tag, opened[-1], left_out, above.linked or tag == "a", above.in_article or tag in ARTICLE_TAGS))
+            left_out, doubtful = (True, False) if above.left_out else is_left_out(tag, match["attributes"], above.in_article)
+            elements.append(Element(tag, opened[-1], left_out, above.linked or tag == "a", above.in_article or tag in ARTICLE_TAGS, doubtful))
             opened.append(len(elements) - 1)
     add_text(source[at:].partition("<!--")[0])
     for number in opened:
@@ -132,6 +139,31 @@ def parse(source: str) -> Page:
     return page
 
 
+def leave_out_doubtful(page: Page) -> None:
+    """Leaves out the doubtful elements that hold no article and only a small part of
+    the page's unlinked text, or less than an article beside them. Comments are often
+    articles too: one that is itself doubtful does not count inside or beside another."""
+    elements = page.elements
+    if not any(element.doubtful for element in elements):
+        return
+    unlinked = [0] * len(elements)
+    for number, text, _ in page.texts:
+        if not elements[number].left_out and not elements[number].linked:
+            unlinked[number] += len(text.strip())
+    clear = any(e.tag in ARTICLE_TAGS and not e.doubtful for e in elements)
+    holds = [e.tag in ARTICLE_TAGS and not (e.doubtful and (clear or elements[e.parent].in_article)) for e in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        if not elements[number].left_out:
+            unlinked[elements[number].parent] += unlinked[number]
+            holds[elements[number].parent] |= holds[number]
+    article = max((n for n, e in zip(unlinked, elements, strict=True) if e.tag in ARTICLE_TAGS and not e.doubtful), default=0)
+    beside = max(article, SHORT_TEXT) if article else 0
+    for number, element in enumerate(elements[1:], 1):
+        above = elements[element.parent]
+        small = SMALL_PART * unlinked[number] < unlinked[0] or not above.in_article and unlinked[number] < beside
+        element.left_out |= above.left_out or element.doubtful and not holds[number] and small
+
+
 def weigh(page: Page) -> None:
     """Fills in the totals, densities and density sums of all elements."""
     elements = page.elements
@@ -163,6 +195,7 @@ def weigh(page: Page) -> None:
 def main_text(source: str) -> str:
     """The blocks of the article, each with single spaces, joined by blank lines."""
     page = parse(source)
+    leave_out_doubtful(page)
     weigh(page)
     elements = page.elements
     best = max(range(len(elements)), key=lambda i: elements[i].density_sum)

@@ -1,5 +1,6 @@
 """Main text of small made-up pages."""
 
+import pytest
 from corpus import by_id
 
 from clickpaths.llm.page_text import extract_main_text, main_text
@@ -22,6 +23,19 @@ def test_article_without_its_own_tag():
     assert main_text(page) == f"{TEXT}\n\n{('Long closing text. ' * 20).strip()}"
 
 
+@pytest.mark.parametrize("wrapper", ['<form action="/page.aspx">{}</form>', '<div class="content has-sidebar">{}</div>',
+                                     '<div class="content-sidebar-wrap"><main>{}</main></div>'])
+def test_article_in_a_wrapper_named_like_clutter(wrapper):
+    clutter = '<div class="sidebar"><p>Short words.</p></div>'
+    assert main_text(f"<body><nav><a href=/>Home</a></nav>{wrapper.format(ARTICLE + clutter)}</body>") == TEXT
+
+
+def test_clutter_beside_a_shorter_article():
+    advert = f'<div class="ad">{"Buy now. " * 20}</div>'
+    comments = f'<div id="comments"><article class="comment">{"I disagree. " * 4}</article></div>'
+    assert main_text(f"<body>{advert}<article><p>Only a few words.</p></article>{comments}</body>") == "Only a few words."
+
+
 def test_list_items_and_cells_are_blocks():
     assert main_text("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table>tail</article>") == "one\n\ntwo\n\na\n\nb\n\ntail"
 
