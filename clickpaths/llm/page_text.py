@@ -25,14 +25,14 @@ MARKUP = re.compile(r"""(?P<comment><!--)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg".split())
+RAW = frozenset("script style textarea title noscript template iframe".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # A start tag that ends an open element of its group, unless one of the containers lies between.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
-LEFT_OUT_TAGS = frozenset("nav footer aside button select dialog menu head object canvas audio video".split())
+LEFT_OUT_TAGS = frozenset("nav footer aside svg button select dialog menu head object canvas audio video".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social
@@ -84,7 +84,7 @@ def is_left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool
 
 def parse(source: str) -> Page:
     """The page as a tree. Unclosed and misplaced tags are mended as browsers do
-    for paragraphs, list items and table cells."""
+    for paragraphs, list items, table cells and drawings."""
     page = Page([Element("html", 0, False, False)])
     elements, opened, at, new_block = page.elements, [0], 0, True
 
@@ -94,18 +94,20 @@ def parse(source: str) -> Page:
             page.texts.append((opened[-1], html.unescape(text) if "&" in text else text, new_block))
             new_block = False
 
-    def close(tags: set[str], within: set[str] | frozenset = frozenset()) -> None:
+    def close(tags: set[str], within: set[str] | frozenset = frozenset()) -> bool:
         for depth in range(len(opened) - 1, 0, -1):
             tag = elements[opened[depth]].tag
             if tag in tags:
                 for number in opened[depth:]:
                     elements[number].last = len(elements)
                 del opened[depth:]
-                return
+                return True
             if tag in within:
-                return
+                break
+        return False
 
     complete = source.rfind(">") + 1
+    last_svg_end = max(source.rfind("</svg"), source.rfind("</SVG"))
     while match := MARKUP.search(source, at, complete):
         add_text(source[at:match.start()])
         at = match.end()
@@ -124,7 +126,10 @@ def parse(source: str) -> Page:
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
-        elif tag not in VOID:
+        elif tag not in VOID and not (tag == "svg" and (match["attributes"].endswith("/") or last_svg_end < at)):
+            # A block cannot lie in a drawing, so one that is still open has no end tag.
+            while tag in BLOCKS and elements[opened[-1]].left_out and close({"svg"}, {"foreignobject"}):
+                pass
             if tag in BLOCKS and tag not in CLOSES:
                 close({"p"}, {"button", "td", "th", "table"})
             elif tag in CLOSES:

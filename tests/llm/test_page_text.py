@@ -36,6 +36,13 @@ def test_clutter_beside_a_shorter_article():
     assert main_text(f"<body>{advert}<article><p>Only a few words.</p></article>{comments}</body>") == "Only a few words."
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon" viewBox="0 0 8 8"/>', "<svg/>", '<svg viewBox="0 0 8 8"><path d="M0 0">',
+                                  "<svg><title>Icon</title><text>Icon</text><foreignObject><p>Icon</p></foreignObject></svg>"])
+@pytest.mark.parametrize("later", ["", "<svg><path d='M0 0'/></svg>"])
+def test_text_after_an_icon(icon, later):
+    assert main_text(f"<body>{icon}<article>{icon}{ARTICLE}{later}</article></body>") == TEXT
+
+
 def test_list_items_and_cells_are_blocks():
     assert main_text("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table>tail</article>") == "one\n\ntwo\n\na\n\nb\n\ntail"
 
