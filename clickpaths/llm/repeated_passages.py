@@ -6,7 +6,9 @@ mostly do too, so a text becomes a short list of runs. Runs whose piece occurs o
 once hold nothing repeated. Runs that are equal as a whole are repeated as a whole.
 What remains are runs that agree in part, mostly at the edges of passages: their
 texts are brought together and suffix-sorted, and neighbours in that order with a
-common prefix of `length` bytes are repeats.
+common prefix of `length` bytes are repeats. Where very many different runs have the
+same piece, as at the edges of a passage that much of the corpus holds, their
+stretches are counted by digest instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -17,16 +19,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpaths.llm.frames import arrow_schema, written
+from clickpaths.llm.similar_documents import deal
 from clickpaths.llm.suffixes import byte_sums, repeated_starts
 from clickpaths.llm.words import SLICE_BYTES, U64, codes_between, mix, slices, string_bytes
 
 REPEAT_BYTES = 400
 RUNS_PER_BUCKET = 500_000
 SORTED_BYTES = 4_000_000
+# With more different runs than this, the stretches of a piece are counted by digest.
+MANY_RUNS = 1000
+BLOCK_STRETCHES = 1_000_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,9 +97,10 @@ def post(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(run, ", ".join(["bucket bigint", *(f"{n} binary" for n in names)]))
 
 
-def match_runs(posted: pd.DataFrame) -> pd.DataFrame:
+def match_runs(posted: pd.DataFrame, many_runs: int) -> pd.DataFrame:
     """The runs of a bucket whose piece occurs again: `whole` if the whole run does,
-    `compare` if it must be compared with other runs. Of equal runs one is compared."""
+    `compare` if it must be compared with other runs, or `count` instead if these are
+    more than `many_runs`. Of equal runs one is compared or counted."""
     key, start, end, piece, region = (np.concatenate([np.frombuffer(b, kind) for b in posted[name]]) for name, kind in (
         ("keys", "V16"), ("starts", np.int64), ("ends", np.int64), ("pieces", np.uint64), ("regions", np.uint64)))
     order = np.lexsort((region, piece))
@@ -102,9 +110,10 @@ def match_runs(posted: pd.DataFrame) -> pd.DataFrame:
     count = lambda new: np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
     regions = np.add.reduceat(new_region, np.flatnonzero(new_piece))[np.cumsum(new_piece) - 1]
     whole, compare = count(new_region) > 1, new_region & (regions > 1)
-    keep = whole | compare
+    keep, many = whole | compare, regions > many_runs
     return pd.DataFrame({"key": [k.tobytes() for k in key[keep]], "start": start[keep], "end": end[keep],
-                         "piece": piece[keep].view(np.int64), "whole": whole[keep], "compare": compare[keep]})
+                         "piece": piece[keep].view(np.int64), "whole": whole[keep],
+                         "compare": (compare & ~many)[keep], "count": (compare & many)[keep]})
 
 
 def gather_regions(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
@@ -139,6 +148,84 @@ def compare_regions(regions: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"key": regions["key"].to_numpy()[region], "start": first + base, "end": last + base})
 
 
+def join_starts(key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Neighbouring starts in a text as stretches: key, first and last start."""
+    halves = key.view(np.uint64).reshape(-1, 2)
+    order = np.lexsort((start, halves[:, 1], halves[:, 0]))
+    key, start, halves = key[order], start[order], halves[order]
+    edge = np.ones(len(start), bool)
+    edge[1:] = (halves[1:] != halves[:-1]).any(1) | (np.diff(start) != 1)
+    return key[edge], start[edge], start[np.append(edge[1:], True)[:len(edge)]]
+
+
+def order_digests(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal digests together and, in that order, which are the
+    first of their kind and which occur several times."""
+    order = np.lexsort(digests.T)
+    first = np.ones(len(order), bool)
+    first[1:] = (digests[order[1:]] != digests[order[:-1]]).any(1)
+    several = ~first
+    several[:-1] |= ~first[1:]
+    return order, first, several
+
+
+def post_stretches(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
+    """The digests of all stretches to count, dealt into buckets.
+
+    What a task finds twice in its own block of stretches is repeated, so it passes
+    on the places (rows without digests) and the digest once, with -1 for its start.
+    So no digest is gathered more than once per block."""
+    schema = "bucket bigint, digests binary, keys binary, starts binary, ends binary"
+    out = arrow_schema(schema)
+
+    def look(digests: list[bytes], keys: list[bytes], starts: list[np.ndarray], turn: int) -> pa.RecordBatch:
+        codes = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+        order, first, several = order_digests(codes)
+        key = np.repeat(np.array(keys, "S16").view("V16"), [len(s) for s in starts])[order]
+        start = np.concatenate(starts)[order]
+        found = [column.tobytes() for column in join_starts(key[several], start[several])]
+        start[several] = -1
+        codes = codes[order[first]]
+        buckets, packed = deal([codes, key[first], start[first]], codes[:, 0], n_buckets)
+        n = len(buckets)
+        own, rest = [[turn % n_buckets], [None], *([f] for f in found)], [buckets, *packed, [None] * n]
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([pa.array(a, f.type), b if isinstance(b, pa.Array) else pa.array(b, f.type)])
+             for a, b, f in zip(own, rest, out, strict=True)], schema=out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn, total, digests, keys, starts = TaskContext.get().partitionId(), 0, [], [], []
+        for batch in batches:
+            for key, text, found in zip(*(batch.column(i) for i in range(3)), strict=True):
+                data = text.as_py().encode()
+                for r in found.as_py():
+                    if r["count"]:
+                        own = range(r["start"], r["end"] + 1)
+                        digests.append(b"".join(hashlib.blake2b(data[i:i + length], digest_size=16).digest() for i in own))
+                        keys.append(key.as_py())
+                        starts.append(np.array(own))
+                        total += len(own)
+                    if total > BLOCK_STRETCHES:
+                        yield look(digests, keys, starts, turn)
+                        turn, total, digests, keys, starts = turn + 1, 0, [], [], []
+        if total:
+            yield look(digests, keys, starts, turn)
+
+    return texts.where(F.exists("runs", lambda r: r["count"])).select("key", "text", "runs").mapInArrow(run, schema)
+
+
+def match_stretches(posted: pd.DataFrame) -> pd.DataFrame:
+    """Stretches of repeated starts, from the digests of one bucket."""
+    found, posted = posted[posted["digests"].isna()], posted[posted["digests"].notna()]
+    unpack = lambda column, kind: np.frombuffer(b"".join(column), kind)
+    order, _, several = order_digests(unpack(posted["digests"], np.uint64).reshape(-1, 2))
+    key, start = unpack(posted["keys"], "V16")[order], unpack(posted["starts"], np.int64)[order]
+    several &= start >= 0
+    own = join_starts(key[several], start[several])
+    key, start, end = (np.concatenate([a, unpack(found[name], a.dtype)]) for a, name in zip(own, ("keys", "starts", "ends"), strict=True))
+    return pd.DataFrame({"key": [k.tobytes() for k in key], "start": start, "end": end})
+
+
 def cut(text: bytes, found: list[tuple[int, int]], length: int) -> tuple[list[dict], str]:
     """The joined spans of bytes that the repeated stretches cover, and the digest of the rest."""
     spans, kept, reach = [], hashlib.sha256(), 0
@@ -154,7 +241,7 @@ def cut(text: bytes, found: list[tuple[int, int]], length: int) -> tuple[list[di
 
 
 def find_repeated_passages(docs: DataFrame, length: int = REPEAT_BYTES, id_column: str = "doc_id",
-                           text_column: str = "text") -> DataFrame:
+                           text_column: str = "text", many_runs: int = MANY_RUNS) -> DataFrame:
     """One row per document: `doc_id`, `n_bytes`, `spans` of the UTF-8 bytes covered
     by any `length` bytes that also start elsewhere in the corpus (in the same text
     too), and `kept_sha256` of the remaining bytes.
@@ -166,9 +253,10 @@ def find_repeated_passages(docs: DataFrame, length: int = REPEAT_BYTES, id_colum
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 1 + size // (length // 4) // RUNS_PER_BUCKET
     matched = post(docs, length, n_buckets).groupBy("bucket").applyInPandas(
-        match_runs, "key binary, start bigint, end bigint, piece bigint, whole boolean, compare boolean")
+        lambda posted: match_runs(posted, many_runs),
+        "key binary, start bigint, end bigint, piece bigint, whole boolean, compare boolean, count boolean")
     # A text has at most one run for each of its bytes.
-    per_text = matched.groupBy("key").agg(F.collect_list(F.struct("start", "end", "piece", "whole", "compare")).alias("runs"))
+    per_text = matched.groupBy("key").agg(F.collect_list(F.struct("start", "end", "piece", "whole", "compare", "count")).alias("runs"))
 
     # Each distinct text once; its bytes are needed further only where something may repeat.
     distinct = docs.groupBy("key").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
@@ -177,10 +265,14 @@ def find_repeated_passages(docs: DataFrame, length: int = REPEAT_BYTES, id_colum
         "key", copied.alias("copied"), F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("sha256"),
         F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "runs"), "repeat-texts")
 
-    compared = texts.select(F.explode("runs").alias("run")).where("run.compare").agg(F.sum(F.expr("run.end - run.start") + length))
-    n_buckets = 1 + (compared.first()[0] or 0) // SORTED_BYTES
-    partial = gather_regions(texts, length, n_buckets).groupBy("bucket").applyInPandas(
+    compared, counted = texts.select(F.explode("runs").alias("run")).agg(
+        F.sum(F.expr("run.end - run.start") + F.when(F.col("run.compare"), length)),
+        F.sum(F.expr("run.end - run.start") + F.when(F.col("run.count"), 1))).first()
+    partial = gather_regions(texts, length, 1 + (compared or 0) // SORTED_BYTES).groupBy("bucket").applyInPandas(
         lambda regions: compare_regions(regions, length), "key binary, start bigint, end bigint")
+    if counted:
+        partial = partial.union(post_stretches(texts, length, 1 + counted // BLOCK_STRETCHES).groupBy("bucket").applyInPandas(
+            match_stretches, "key binary, start bigint, end bigint"))
     partial = partial.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("partial"))
 
     schema = "key binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept_sha256 string"

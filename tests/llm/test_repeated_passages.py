@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpus import ODD_TEXTS, by_id, documents, rng, sentence
+from pyspark.sql import functions as F
 
+from clickpaths.llm import repeated_passages
 from clickpaths.llm.repeated_passages import find_repeated_passages
 from clickpaths.llm.suffixes import eight_bytes, repeated_starts, sort_suffixes
 
@@ -44,19 +46,30 @@ def test_repeated_starts_at_any_depth():
     assert repeated_starts(text, wanted, 12).tolist() == [i <= 5988 and seen[raw[i:i + 12]] > 1 for i in range(6000)]
 
 
-@pytest.mark.parametrize("length", [40, 400])
-def test_equals_counting_every_stretch(spark, length):
+@pytest.mark.parametrize(("length", "many_runs"), [(40, 1000), (400, 1000), (40, 2), (400, 2)])
+def test_equals_counting_every_stretch(spark, length, many_runs):
     random = rng()
     passages = [sentence(random, n) for n in (length // 8, length // 5, length // 4, length // 3, length)] + ["ab" * length, "é" * length]
     texts = [*ODD_TEXTS, "a" * (length - 1), "a" * length, "same " * 100, "same " * 100, "short", "short"]
     for _ in range(90):
         parts = [random.choice(passages) if random.random() < 0.5 else f"{random.random()} {sentence(random, 30)}" for _ in range(random.randint(1, 4))]
         texts.append(" ".join(part[random.choice([0, 0, 1, 9]):] for part in parts))
-    found = by_id(find_repeated_passages(documents(spark, texts, key="taken", runs="taken").repartition(5), length))
+    found = by_id(find_repeated_passages(documents(spark, texts, key="taken", runs="taken").repartition(5), length, many_runs=many_runs))
     result = [(r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), r.kept_sha256) for r in (found[i] for i in range(len(texts)))]
     assert result == plain(texts, length)
 
 
+def test_edges_of_a_very_common_passage_are_not_sorted_in_one_task(spark, monkeypatch):
+    random, gathered, gather = rng(), [], repeated_passages.gather_regions
+    monkeypatch.setattr(repeated_passages, "gather_regions", lambda *args: gathered.append(gather(*args)) or gathered[0])
+    passage = sentence(random, 200)
+    own = [f"{random.random()} {sentence(random, 60)} {random.random()} " for _ in range(1500)]
+    found = find_repeated_passages(documents(spark, [text + passage for text in own])).collect()
+    assert all(r.spans[-1].end == r.n_bytes and r.spans[-1].start <= len(own[r.doc_id].encode()) for r in found)
+    largest = gathered[0].groupBy("bucket").agg(F.sum(F.octet_length("bytes")).alias("n")).agg(F.max("n")).first()[0]
+    assert (largest or 0) < 400_000
+
+
 def test_no_rows_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "x" * 500), (1, "y z" * 200), (1, "y z" * 200)], "doc_id bigint, text string")
     assert find_repeated_passages(docs.limit(0)).count() == 0
