@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpaths.llm.frames import arrow_schema
+from clickpaths.llm.frames import arrow_schema, written
 from clickpaths.llm.words import ALPHANUMERIC, U64, mix, slices, split_words, string_bytes
 
 WINDOW_WORDS = 13
@@ -140,7 +140,7 @@ def scan(docs: DataFrame, items: list[tuple[str | None, str]], window: int) -> D
                 words = split_words(*string_bytes(part.column(1)), ALPHANUMERIC)
                 spans, found = overlaps(patterns, words)
                 found = [sorted({names[i] for i in row if names[i] is not None}) for row in found]
-                columns = [part.column(0), np.diff(words.starts), spans, found]
+                columns = [part.column(0).cast(out.field(0).type), np.diff(words.starts), spans, found]
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
@@ -157,11 +157,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     Null and empty texts have no words. An item without an id is searched for but
     not listed, and repeated items are listed once. The benchmark is searched in
     blocks of about `block_bytes` of text, each broadcast for one pass over the
-    documents; with more than one block, doc_id must identify a document."""
+    documents. Rows that repeat an id, or have none, each get their own row."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // block_bytes
+    if n_blocks > 1:
+        # Written once, so that a row has the same number in every pass.
+        row = F.struct(F.monotonically_increasing_id().alias("row"), "doc_id")
+        docs = written(docs.select(row.alias("doc_id"), "text"), "numbered-documents")
     passes = None
     for block in range(n_blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
@@ -170,7 +174,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     if n_blocks > 1:
         passes = passes.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumn("doc_id", F.col("doc_id.doc_id"))
     covered = F.expr("""aggregate(spans, struct(0L AS n, 0L AS reach), (a, s) -> struct(
         a.n + greatest(0L, s.end - greatest(s.start, a.reach)) AS n, greatest(a.reach, s.end) AS reach), a -> a.n)""")
     return passes.select("doc_id", "n_words", covered.alias("n_hit"), "spans", "items")
