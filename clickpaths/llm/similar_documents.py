@@ -7,6 +7,8 @@ prefixes of the others are joined. Length and position rule out much of what mee
 there. The documents that may be linked, directly or through others, are then
 compared pair by pair with the full filters (length, position, and differences in
 the spread of the remaining n-grams). A pair already connected is not compared.
+Where these documents are too many for one task, they are split into blocks, each
+pair of blocks is compared in a task of its own, and the links found are connected.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ POSTINGS_PER_BUCKET = 1_000_000
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 60_000
 SEVERAL = 0xFFFF
 SPREAD_BINS = 16
+# Packed sets of this many bytes make a block of a large group; a task compares two.
+GROUP_BYTES = 32_000_000
 
 _random = np.random.default_rng(5)
 PLACES = _random.integers(1, 2**63, 64, dtype=np.uint64) * U64(2) + U64(1)
@@ -308,7 +312,22 @@ def link(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label[np.isin(label, joined)] = joined[0]
 
 
-def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def pair_blocks(members: DataFrame, group_bytes: int) -> tuple[DataFrame, bool]:
+    """The members of groups (`doc_id`, `component`, `codes`) with the pair of blocks
+    (`low`, `high`) that they are compared in, and whether any group has several
+    blocks. Each member of such a group has a row for every other block, so any two
+    members meet in some pair."""
+    n_blocks = F.ceil(F.sum(F.octet_length("codes")) / group_bytes).cast("int")
+    large = written(members.groupBy("component").agg(n_blocks.alias("n_blocks")).where("n_blocks > 1"), "large-groups")
+    if large.isEmpty():
+        return members.withColumns({"low": F.lit(0), "high": F.lit(0)}), False
+    blocks = members.join(F.broadcast(large), "component", "left").fillna(1, ["n_blocks"]).withColumn(
+        "block", F.pmod(F.hash("doc_id"), "n_blocks")).withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
+    return blocks.where("block <> other OR n_blocks = 1").select(
+        "doc_id", "component", "codes", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")), True
+
+
+def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """One row per document (`doc_id` integer, `text`): `doc_id`, `n_shingles` (the
     size of its set) and `component_id`, the smallest doc_id that it reaches by links.
 
@@ -338,8 +357,10 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
         label = link([rare_first(np.frombuffer(s, np.uint64), levels.value) for s in group["codes"]], percent)
         return pd.DataFrame({"own_id": group["doc_id"], "linked_id": group["doc_id"].to_numpy()[label]})
 
-    linked = (sets.join(near, sets["doc_id"] == near["node"]).select("doc_id", "component", "codes")
-              .groupBy("component").applyInPandas(link_group, "own_id bigint, linked_id bigint"))
+    members, split = pair_blocks(sets.join(near, sets["doc_id"] == near["node"]).select("doc_id", "component", "codes"), group_bytes)
+    linked = members.groupBy("component", "low", "high").applyInPandas(link_group, "own_id bigint, linked_id bigint")
+    if split:
+        linked = connected_components(linked.toDF("a", "b")).toDF("own_id", "linked_id")
     classes = smallest.join(linked, "own_id", "left").select(*same, F.coalesce("linked_id", "own_id").alias("class_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return signed.join(classes, same, "left").select("doc_id", "n_shingles", component.alias("component_id"))

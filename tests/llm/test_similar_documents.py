@@ -5,7 +5,7 @@ import pytest
 from corpus import ODD_TEXTS, by_id, documents, rng
 
 from clickpaths.llm.components import connected_components
-from clickpaths.llm.similar_documents import link, link_documents
+from clickpaths.llm.similar_documents import link, link_documents, pair_blocks
 
 
 def plain_set(text):
@@ -43,14 +43,25 @@ def corpus():
     return texts
 
 
-def test_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("group_bytes", [32_000_000, 20_000])
+def test_equals_comparing_all_pairs(spark, group_bytes):
     texts = corpus()
-    found = by_id(link_documents(documents(spark, texts, component="taken", node="taken").repartition(6)))
+    found = by_id(link_documents(documents(spark, texts, component="taken", node="taken").repartition(6), group_bytes=group_bytes))
     sets = [plain_set(text) for text in texts]
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert [found[i].component_id for i in range(len(texts))] == plain_components(sets)
 
 
+def test_members_of_a_large_group_meet_in_small_tasks(spark):
+    members = spark.createDataFrame([(i, i // 100, b"x" * 80) for i in range(103)], "doc_id bigint, component bigint, codes binary")
+    pairs, split = pair_blocks(members, 2000)
+    tasks = {}
+    for r in pairs.collect():
+        tasks.setdefault((r.component, r.low, r.high), set()).add(r.doc_id)
+    assert split and max(map(len, tasks.values())) < 80 and tasks[1, 0, 0] == {100, 101, 102}
+    assert {(a, b) for t in tasks.values() for a in t for b in t} >= {(a, b) for a in range(100) for b in range(100)}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(4, "a b"), (4, "a b"), (None, "a b"), (2, "A b"), (9, None)], "doc_id bigint, text string")
     rows = [(r.doc_id, r.component_id) for r in link_documents(docs).collect()]
