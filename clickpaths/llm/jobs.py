@@ -18,6 +18,7 @@ from clickpaths.llm import (
     similar_documents,
     token_files,
     toxicity,
+    url_rules,
 )
 from clickpaths.llm.frames import let_workers_import
 from clickpaths.plans import catalog
@@ -26,6 +27,8 @@ from clickpaths.plans import catalog
 CONTAMINATED_SHARE = 20
 # A document counts as toxic from this chance on.
 TOXIC_CHANCE = 0.5
+# Sites to take and to leave, the longest fitting one decides.
+SITES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -105,6 +108,15 @@ def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
     return text.select("doc_id.page_id", "doc_id.url", "text", "n_chars")
 
 
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which web pages to take by their address: the listed sites first, then all
+    pages without unwanted words in host or path."""
+    rules = [url_rules.site_rule(verdict, site) for site, verdict in SITES.items()]
+    rules += [url_rules.word_rule("block", word) for word in url_rules.UNWANTED_WORDS]
+    judged = url_rules.judge_urls(read_table(spark, tables, "pages"), rules)
+    return judged.withColumn("rule", F.when(F.col("rule").isin(list(SITES)), F.col("rule")))
+
+
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word phrases."""
     return similar_documents.link_documents(read_table(spark, tables, "documents"))
