@@ -3,10 +3,13 @@
 Each element of a page is weighed by its characters per tag, less for text that
 sits in links. An element's density sum adds up its children; the article is the
 subtree where that sum is largest, widened to the ancestors that are denser than
-the page body as a whole. Elements that by their tag, role or class are not part of
-an article (menus, adverts, forms, comments and the like) are left out first. A class,
-an id or a form tag alone decides that only for small parts of a page, since wrappers
-of whole articles have names like "content-sidebar-wrap" too.
+the page body as a whole.
+
+Elements that are not part of an article (menus, adverts, forms, comments and the like)
+are left out first, whatever their size. A tag or role settles that, and so does a class
+or id that begins with such a word ("comment-list"), unless nothing would be left. Names
+that end with one ("site-footer") and forms are left out unless the densest part of the
+page lies within them, since whole articles are wrapped in forms too.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +28,7 @@ from clickpaths.llm.frames import map_texts
 MARKUP = re.compile(r"""(?P<comment><!--)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)"""
                     r"""(?P<attributes>(?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>|<[!?/][^>]*+>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
@@ -34,13 +40,21 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 
 LEFT_OUT_TAGS = frozenset("nav footer aside svg button select dialog menu head object canvas audio video".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social
-    sponsor sponsored subscribe toolbar""".split())
+LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies footer menu nav
+    navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social sponsor sponsored subscribe
+    toolbar""".split())
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+# "has-sidebar" describes what an element holds, not what it is.
+HOLDING = frozenset("has with no without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-# An element with less than one in so many of a page's unlinked characters is a small part of it. Beside an article, so is a short text.
-SMALL_PART = 4
-SHORT_TEXT = 300
+
+
+class Standing(IntEnum):
+    """How surely an element by its own description is not part of an article."""
+    PART = 0
+    LIKELY_CLUTTER = 1
+    NAMED_CLUTTER = 2
+    LEFT_OUT = 3
 
 
 @dataclass
@@ -51,7 +65,7 @@ class Element:
     left_out: bool
     linked: bool
     in_article: bool = False
-    doubtful: bool = False
+    standing: Standing = Standing.PART
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -68,18 +82,27 @@ class Page:
     texts: list[tuple[int, str, bool]] = field(default_factory=list)
 
 
-def is_left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is by its own description not part of an article, and
-    whether its name, or being a form, makes that likely."""
+def standing_of(tag: str, attributes: str, in_article: bool) -> Standing:
+    """What an element's tag, role, class and id say about it."""
     if tag in LEFT_OUT_TAGS or tag == "header" and not in_article:
-        return True, False
+        return Standing.LEFT_OUT
+    least = Standing.LIKELY_CLUTTER if tag == "form" else Standing.PART
     if not attributes or tag in ("html", "body", "main"):
-        return False, tag == "form"
-    values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
-    names = set(re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}"))
-    return ("hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "")
-            or values.get("role") in LEFT_OUT_ROLES,
-            tag == "form" or not names.isdisjoint(LEFT_OUT_NAMES) or "header" in names and not in_article)
+        return least
+    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    if ("hidden" in values or values.get("aria-hidden", "").lower() == "true" or values.get("role", "").lower() in LEFT_OUT_ROLES
+            or "display:none" in values.get("style", "").lower().replace(" ", "")):
+        return Standing.LEFT_OUT
+    names = LEFT_OUT_NAMES if in_article else LEFT_OUT_NAMES | {"header"}
+    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+        words = [word.lower() for word in NAME_WORD.findall(name)] or [""]
+        if words[0] in COMMENT_NAMES:
+            return Standing.LEFT_OUT
+        if words[0] in names:
+            least = Standing.NAMED_CLUTTER
+        elif words[-1] in names | COMMENT_NAMES and words[-2] not in HOLDING:
+            least = max(least, Standing.LIKELY_CLUTTER)
+    return least
 
 
 def parse(source: str) -> Page:
@@ -135,8 +158,9 @@ def parse(source: str) -> Page:
             elif tag in CLOSES:
                 close(*CLOSES[tag])
             above = elements[opened[-1]]
-            left_out, doubtful = (True, False) if above.left_out else is_left_out(tag, match["attributes"], above.in_article)
-            elements.append(Element(tag, opened[-1], left_out, above.linked or tag == "a", above.in_article or tag in ARTICLE_TAGS, doubtful))
+            standing = Standing.LEFT_OUT if above.left_out else standing_of(tag, match["attributes"], above.in_article)
+            elements.append(Element(tag, opened[-1], standing == Standing.LEFT_OUT, above.linked or tag == "a",
+                                    above.in_article or tag in ARTICLE_TAGS, standing))
             opened.append(len(elements) - 1)
     add_text(source[at:].partition("<!--")[0])
     for number in opened:
@@ -144,34 +168,47 @@ def parse(source: str) -> Page:
     return page
 
 
-def leave_out_doubtful(page: Page) -> None:
-    """Leaves out the doubtful elements that hold no article and only a small part of
-    the page's unlinked text, or less than an article beside them. Comments are often
-    articles too: one that is itself doubtful does not count inside or beside another."""
+def leave_out(page: Page, clutter: set[int]) -> None:
+    """Leaves out the elements in `clutter` with all below them."""
+    for number, element in enumerate(page.elements):
+        element.left_out = element.standing == Standing.LEFT_OUT or number in clutter or page.elements[element.parent].left_out
+
+
+def leave_out_named(page: Page) -> set[int]:
+    """Leaves out the elements named as clutter and returns them. Where that would take
+    every article, or all text of a page without one, the outermost that hold it stay."""
     elements = page.elements
-    if not any(element.doubtful for element in elements):
-        return
-    unlinked = [0] * len(elements)
-    for number, text, _ in page.texts:
-        if not elements[number].left_out and not elements[number].linked:
-            unlinked[number] += len(text.strip())
-    clear = any(e.tag in ARTICLE_TAGS and not e.doubtful for e in elements)
-    holds = [e.tag in ARTICLE_TAGS and not (e.doubtful and (clear or elements[e.parent].in_article)) for e in elements]
-    for number in range(len(elements) - 1, 0, -1):
-        if not elements[number].left_out:
-            unlinked[elements[number].parent] += unlinked[number]
-            holds[elements[number].parent] |= holds[number]
-    article = max((n for n, e in zip(unlinked, elements, strict=True) if e.tag in ARTICLE_TAGS and not e.doubtful), default=0)
-    beside = max(article, SHORT_TEXT) if article else 0
-    for number, element in enumerate(elements[1:], 1):
-        above = elements[element.parent]
-        small = SMALL_PART * unlinked[number] < unlinked[0] or not above.in_article and unlinked[number] < beside
-        element.left_out |= above.left_out or element.doubtful and not holds[number] and small
+    named = {number for number, element in enumerate(elements) if element.standing == Standing.NAMED_CLUTTER}
+    articles = [n for n, e in enumerate(elements) if e.tag in ARTICLE_TAGS and e.standing < Standing.LEFT_OUT]
+    parts = articles or [n for n, text, _ in page.texts if not elements[n].linked and elements[n].standing < Standing.LEFT_OUT and text.strip()]
+    while named:
+        leave_out(page, named)
+        if not parts or any(not elements[number].left_out for number in parts):
+            break
+        holds_part = lambda number: bisect_left(parts, number) < bisect_left(parts, elements[number].last)
+        named = {number for number in named if elements[elements[number].parent].left_out or not holds_part(number)}
+    leave_out(page, named)
+    return named
+
+
+def leave_out_clutter(page: Page) -> None:
+    """Leaves out all that by its description is not part of the article."""
+    elements = page.elements
+    named = leave_out_named(page)
+    likely = {number for number, element in enumerate(elements) if element.standing == Standing.LIKELY_CLUTTER and not element.left_out}
+    if likely:
+        weigh(page)
+        article = next((n for n, e in enumerate(elements) if e.tag in ARTICLE_TAGS and not e.left_out), 0)
+        densest = max(range(article, elements[article].last), key=lambda number: elements[number].density_sum)
+        leave_out(page, named | {number for number in likely if not number <= densest < elements[number].last})
 
 
 def weigh(page: Page) -> None:
     """Fills in the totals, densities and density sums of all elements."""
     elements = page.elements
+    for element in elements:
+        element.chars = element.link_chars = element.tags = element.link_tags = 0
+        element.density = element.density_sum = 0.0
     for number, text, _ in page.texts:
         element = elements[number]
         if not element.left_out:
@@ -200,7 +237,7 @@ def weigh(page: Page) -> None:
 def main_text(source: str) -> str:
     """The blocks of the article, each with single spaces, joined by blank lines."""
     page = parse(source)
-    leave_out_doubtful(page)
+    leave_out_clutter(page)
     weigh(page)
     elements = page.elements
     best = max(range(len(elements)), key=lambda i: elements[i].density_sum)

@@ -23,6 +23,35 @@ def test_article_without_its_own_tag():
     assert main_text(page) == f"{TEXT}\n\n{('Long closing text. ' * 20).strip()}"
 
 
+COMMENTS = ['<div id="comments">{}</div>', '<ol class="comment-list">{}</ol>', '<section class="wide disqus-thread">{}</section>']
+
+
+@pytest.mark.parametrize("count", [1, 5, 8, 12, 30, 300])
+@pytest.mark.parametrize("thread", COMMENTS)
+def test_comments_never_replace_the_article(thread, count):
+    # Comments made up for the test; together they are much longer than the article.
+    comments = thread.format("".join(f'<div class="entry"><b>Reader {i}</b><p>{"I think that this is not quite right. " * 4}</p></div>' for i in range(count)))
+    assert main_text(f"<body><article>{ARTICLE}</article>{comments}</body>") == TEXT
+    assert main_text(f"<body><article>{ARTICLE}{comments}</article></body>") == TEXT
+    assert main_text(f"<body><div><div>{ARTICLE}</div>{comments}</div></body>") == TEXT
+    articles = comments.replace('<div class="entry">', "<article>").replace("</p></div>", "</p></article>")
+    assert main_text(f"<body><div>{ARTICLE}</div>{articles}</body>") == TEXT
+
+
+@pytest.mark.parametrize("advert", ['<div class="ad">{}</div>', '<div class="sponsored-post">{}</div>', '<div id="AdSlot">{}</div>'])
+def test_long_adverts_beside_one_sentence(advert):
+    advert = advert.format("<p>Buy two of these and get another one for free.</p>" * 12)
+    assert main_text(f"<body><article><p>One short sentence.</p>{advert}</article></body>") == "One short sentence."
+    assert main_text(f"<body><article><p>One short sentence.</p></article>{advert}</body>") == "One short sentence."
+
+
+def test_the_only_article_stays_whatever_its_wrapper_is_called():
+    for name in ("promo", "sidebar-page", "social site"):
+        clutter = '<div class="ad"><p>Buy two of these and get another one for free.</p></div>'
+        assert main_text(f'<body><div class="{name}"><article>{ARTICLE}</article>{clutter}</div>{clutter}<p>© 2020</p></body>') == TEXT
+        assert main_text(f'<body><div class="{name}"><div>{ARTICLE}</div><nav>Home</nav></div></body>') == TEXT
+
+
 @pytest.mark.parametrize("wrapper", ['<form action="/page.aspx">{}</form>', '<div class="content has-sidebar">{}</div>',
                                      '<div class="content-sidebar-wrap"><main>{}</main></div>'])
 def test_article_in_a_wrapper_named_like_clutter(wrapper):
