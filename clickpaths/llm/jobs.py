@@ -60,7 +60,10 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 def credential_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where documents hold passwords, keys and tokens."""
     found = credentials.find_credentials(read_table(spark, tables, "documents"))
-    return found.withColumn("found", F.concat("base", "added")).select(
+    kinds = F.lit([*credentials.BASE_KINDS, credentials.ADDED_KIND])
+    by_start = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    return found.withColumn("found", by_start).select(
         "doc_id", *(count_kind("base", kind).alias(f"n_{kind}") for kind in credentials.BASE_KINDS),
         F.sha2(span_list("base"), 256).alias("base_sha256"), span_list("found").alias("spans"))
 
@@ -126,4 +129,5 @@ def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages that repeat in the corpus."""
     found = repeated_passages.find_repeated_passages(read_table(spark, tables, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256",
+                        (removed > 0).alias("has_repeats"))
