@@ -33,11 +33,10 @@ def strip_space(c: str | Column) -> Column:
 def text_to_int(c: str | Column, type_name: str = "int") -> Column:
     """Reads text as a decimal integer of the given SQL type.
 
-    Surrounding white space, leading zeros and a minus sign are accepted. Null,
-    empty, non-numeric (a plus sign included) or out-of-range text gives null.
+    Surrounding white space, leading zeros and one leading sign are accepted. Null,
+    empty, non-numeric or out-of-range text gives null.
     """
-    text = strip_space(c)
-    return F.when(~text.startswith("+"), text.try_cast(type_name))
+    return strip_space(c).try_cast(type_name)
 
 
 def is_integer_text(c: str | Column, type_name: str = "int") -> Column:
@@ -53,23 +52,34 @@ def text_to_flag(c: str | Column) -> Column:
     )
 
 
+def quote_fractions(text: Column) -> Column:
+    """JSON text with its numbers as strings where any of them has a fraction or an
+    exponent: a parser would rewrite 1.50 as 1.5. Numbers within strings stay."""
+    number = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*[,}\]])"
+    no_number = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    return F.when(text.rlike("[0-9](?:[.][0-9]|[eE][-+0-9])"), F.regexp_replace(text, no_number + number, '$1"$2"')).otherwise(text)
+
+
 def decode_click_json(text: str | Column) -> Column:
     """Parses a JSON click into a struct of the five fields as text.
 
     Strings are kept as they are; numbers and booleans become their JSON text.
     Anything that is not one JSON object (blank, truncated, an array, a bare
     literal) gives a struct whose fields are all null. Other fields are ignored.
+    Select it through `inline_outer`, so that Spark does not parse once per field.
     """
-    trimmed = strip_space(text)
-    # A parser stops after the first complete value. Inside a list, more text
-    # after that value is an error or a second element.
-    wrapped = F.concat(F.lit('{"clicks":['), trimmed, F.lit("]}"))
-    clicks = F.from_json(wrapped, StructType().add("clicks", ArrayType(WIRE_CLICK)), {"allowSingleQuotes": "false"})["clicks"]
-    parsed = clicks[0]
-    is_object = trimmed.startswith("{") & (F.size(clicks) == 1)
-    return F.struct(
-        *[F.when(is_object, parsed.getField(name)).alias(name) for name in CLICK_FIELDS]
-    )
+    trimmed = quote_fractions(strip_space(text))
+    options = {"allowSingleQuotes": "false"}
+    # A parser stops after the first complete value. Inside a list, more text after
+    # that value is an error or a second element, unless it closes the list. Text
+    # that does cannot also close the object of the second reading.
+    listed = F.concat(F.lit('{"clicks":['), trimmed, F.lit("]}"))
+    clicks = F.from_json(listed, StructType().add("clicks", ArrayType(WIRE_CLICK)), options)["clicks"]
+    alone = F.from_json(F.concat(F.lit('{"click":'), trimmed, F.lit("}")), StructType().add("click", WIRE_CLICK), options)["click"]
+    is_object = trimmed.startswith("{") & (~trimmed.contains("]") | alone.isNotNull())
+    only = F.flatten(F.filter(F.array(clicks), lambda found: F.size(found) == 1))
+    no_click = F.struct(*[F.lit(None).cast("string").alias(name) for name in CLICK_FIELDS])
+    return F.coalesce(F.when(is_object, F.try_element_at(only, F.lit(1))), no_click)
 
 
 def encode_click_json(

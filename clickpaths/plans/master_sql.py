@@ -8,7 +8,7 @@ other click sources.
 
 # Typed, usable clicks with their step and path number, then one row per path.
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-INTEGER_SQL = "CASE WHEN regexp_full_match({c}, '\\s*-?[0-9]+\\s*') THEN TRY_CAST(" + _TRIM + " AS {t}) END"
+INTEGER_SQL = "CASE WHEN regexp_full_match({c}, '\\s*[-+]?[0-9]+\\s*') THEN TRY_CAST(" + _TRIM + " AS {t}) END"
 _FLAG = (
     "CASE WHEN lower(" + _TRIM + ") IN ('t', 'true', 'y', 'yes', '1') THEN true "
     "WHEN lower(" + _TRIM + ") IN ('f', 'false', 'n', 'no', '0') THEN false END"

@@ -63,8 +63,8 @@ def select_partition(table: DataFrame, year: int | None = None, month: int | Non
 def typed_clicks(table: DataFrame) -> DataFrame:
     """Types the five text fields; other columns are carried along unchanged.
 
-    Integers are read after trimming white space, with leading zeros and a minus
-    sign allowed; anything else, or a value out of range, becomes null. The
+    Integers are read after trimming white space, with leading zeros and one
+    leading sign allowed; anything else, or a value out of range, becomes null. The
     flag is true for t, true, y, yes and 1, false for f, false, n, no and 0 (any
     case, trimmed), and null otherwise.
     """

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpaths.functions.columns import decode_click_json, strip_space, text_to_int
-from clickpaths.schema import CLICK_FIELDS
-
 HOUR_MS = 3_600_000
 
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: click
@@ -31,8 +29,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     """The five click fields, as text, of every message (tombstones and
     redeliveries included). The value is read as UTF-8; a value that is not
     one JSON object gives five nulls. The key is not used."""
-    fields = decode_click_json(F.col("value").cast("string"))
-    return messages.select(*keep, *[fields.getField(f).alias(f) for f in CLICK_FIELDS])
+    return messages.select(*keep, F.inline_outer(F.array(decode_click_json(F.col("value").cast("string")))))
 
 
 def decode_json_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -44,9 +41,8 @@ def decode_json_lines(lines: DataFrame, prefix: str | None = None) -> DataFrame:
     if prefix is not None:
         lines = lines.where(F.col("file_name").startswith(f"clickstreams-{prefix}"))
     lines = lines.where(strip_space("line") != F.lit(""))
-    fields = decode_click_json(F.col("line"))
     keep = [c for c in ("file_name", "line_no") if c in lines.columns]
-    return lines.select(*keep, *[fields.getField(f).alias(f) for f in CLICK_FIELDS])
+    return lines.select(*keep, F.inline_outer(F.array(decode_click_json("line"))))
 
 
 def read_json_line_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:

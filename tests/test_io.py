@@ -47,7 +47,7 @@ def test_typing_rules(spark):
     got = [tuple(r) for r in click_source.typed_clicks(df).collect()]
     assert got == [(12, 7, -1, 3, True), (None, None, None, None, None),
                    (1749000000000, None, None, 7, True), (None, None, None, 1, False),
-                   (None, None, 2, 3, False)]
+                   (5, None, 2, 3, False)]
 
 
 def test_encode_then_decode_and_type_gives_the_row_back(spark):

@@ -6,9 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickpaths.functions.columns import decode_click_json
+from clickpaths.functions.columns import decode_click_json, text_to_int
 from clickpaths.operators.metrics import path_length_stats
 from clickpaths.plans.io_jobs import ingest_click_stream
+from clickpaths.sources.clicks import typed_clicks, usable_clicks
+from clickpaths.sources.messages import decode_messages
 from clickpaths.sources.results import list_runs, read_results_store
 from clickpaths.streaming import ingest
 
@@ -28,7 +30,8 @@ def test_ingest_that_runs_out_of_time_says_so(spark, sf001, tmp_path):
 
 @pytest.mark.parametrize("value", [
     '{"userid":"1"} {"userid":"2"}', '{"userid":"1"},{"userid":"2"}', '{"userid":"1"} junk}', "{'userid':'1'}",
-    '{"userid":"1"}],[{"userid":"2"}', '{"userid":"1"},"x":{"y":1}', "{bad", "null", "[]", "", '[{"userid":"1"}]'])
+    '{"userid":"1"}],[{"userid":"2"}', '{"userid":"1"},"x":{"y":1}', "{bad", "null", "[]", "", '[{"userid":"1"}]',
+    '{"userid":"1"}]} junk', '{"userid":"1"}]}', '{"userid":"1"}],"x":[{"userid":"2"}', '{"userid":"1"}}', '{"userid":"1"}]}}', '{"userid":01.5}'])
 def test_only_one_json_object_counts(spark, value):
     row = spark.createDataFrame([(value,)], "v string").select(decode_click_json("v").alias("c")).first()
     assert set(row.c or [None]) == {None}
@@ -40,6 +43,24 @@ def test_one_json_object_with_nested_fields(spark):
     assert (click.userid, click.case_status, click.pageid_target) == ("7", "true", None)
 
 
+def test_numbers_keep_their_text(spark):
+    value = r'{"epochtime":1.50,"userid":-2, "pageid_origin" : 1E3 ,"x":"\" 2.50,","pageid_target":"3.50, ","case_status":false}'
+    click = spark.createDataFrame([(value,)], "v string").select(decode_click_json("v").alias("c")).first().c
+    assert tuple(click) == ("1.50", "-2", "1E3", "3.50, ", "false")
+
+
+def test_messages_are_parsed_once(spark):
+    rows = spark.createDataFrame([(b'{"userid":"1"}', 0, 0)], "value binary, partition int, offset bigint")
+    clicks = usable_clicks(typed_clicks(decode_messages(rows)))
+    plan = clicks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2
+
+
+@pytest.mark.parametrize("text, value", [("+5", 5), (" +05 ", 5), ("-5", -5), ("+-5", None), ("+", None), ("5+", None), ("+ 5", None)])
+def test_signs_of_integers(spark, text, value):
+    assert spark.createDataFrame([(text,)], "v string").select(text_to_int("v").alias("n")).first().n == value
+
+
 @pytest.mark.parametrize("folder", ["store", "a store+more"])
 def test_run_ids_do_not_depend_on_where_the_store_is(spark, tmp_path, folder):
     run = tmp_path / folder / "results" / "day=04"
