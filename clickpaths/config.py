@@ -7,6 +7,7 @@ fresh folder under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -46,6 +47,14 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Tells the Python workers of a local session where this package lies. On a
+    cluster it is installed or comes with --py-files."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        context.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

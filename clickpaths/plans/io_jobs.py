@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from clickpaths.config import new_work_dir
 from clickpaths.operators import paths, ranking
 from clickpaths.plans.catalog import read_table, stream_path
-from clickpaths.plans.master_jobs import DAY, SANKEY_PAGE, TOP, partition_ranking, rank_partition, typed_clicks
+from clickpaths.plans.master_jobs import (
+    DAY,
+    SANKEY_PAGE,
+    TOP,
+    partition_ranking,
+    partition_rankings,
+    rank_partition,
+    typed_clicks,
+)
+from clickpaths.schema import JSON_LINE, PARTITION_FIELDS
 from clickpaths.sources import clicks as click_source
-from clickpaths.sources import exports, messages, results
-from clickpaths.streaming import ingest, publish
+from clickpaths.sources import exports, maintenance, messages, results
+from clickpaths.streaming import ingest, open_cases, publish
 
 DAY_PREFIX = "20250604"
 TOPIC = "support-clicks"
@@ -61,6 +70,15 @@ def stream_day_ranking(spark: SparkSession, root: str) -> DataFrame:
     return partition_ranking(table, {"year": year, "month": month, "day": day}, TOP)
 
 
+def stream_open_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the click messages and returns the customers whose case is unresolved
+    once all are read, with how far they have clicked."""
+    work = new_work_dir(spark, "open-cases")
+    clicks = _usable(messages.decode_messages(ingest.read_message_files(spark, stream_path(root, "click_messages"))))
+    ingest.finish(open_cases.follow_open_cases(clicks, f"{work}/changes", f"{work}/checkpoint", once=True))
+    return open_cases.read_open_cases(spark, f"{work}/changes")
+
+
 def publish_click_messages(spark: SparkSession, root: str) -> DataFrame:
     """Encodes the typed clicks of the master table as keyed messages, writes
     them in the topic's row layout, and reads the written messages back."""
@@ -69,6 +87,31 @@ def publish_click_messages(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_message_archive(spark, out).select("key", "value")
 
 
+def refresh_hour_rankings(click_messages: DataFrame, table: DataFrame, path: str) -> DataFrame:
+    """Ranks those hours of the master table anew for which late messages arrived, and
+    replaces their rankings in the store at `path`. Returns the hours."""
+    late = messages.late_click_hours(click_messages).select("hour_start")
+    stale = maintenance.select_hours(table, late)
+    hours = stale.select(*PARTITION_FIELDS).distinct()
+    maintenance.replace_hour_rankings(partition_rankings(stale, list(PARTITION_FIELDS)), hours, path)
+    return hours
+
+
+def stale_hour_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The refreshed rankings of all hours with late messages, read back from the store."""
+    path = f"{new_work_dir(spark, 'hour-rankings')}/rankings"
+    refresh_hour_rankings(read_table(spark, root, "click_messages"), read_table(spark, root, "click_master"), path)
+    return maintenance.read_hour_rankings(spark, path)
+
+
+def compact_master_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the master table with redelivered clicks once and few files per hour,
+    and returns the new table read back."""
+    path = f"{new_work_dir(spark, 'compact')}/click_master"
+    maintenance.compact_table(read_table(spark, root, "click_master"), path)
+    return maintenance.read_compacted(spark, path)
+
+
 # JSON-lines click files ---------------------------------------------------------
 
 def parse_click_json_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +131,17 @@ def json_lines_top_paths(spark: SparkSession, root: str) -> DataFrame:
     return ranking.ranked_labels(ranking.top_paths(json_lines_path_frequencies(spark, root)))
 
 
+def stream_publish_click_files(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the lines of all click files as keyed messages, as a stream, and returns
+    the topic read back: the key and the five fields of each message."""
+    work = new_work_dir(spark, "publish-files")
+    settings = publish.PublishSettings(TOPIC, f"{work}/checkpoint", archive=f"{work}/{TOPIC}")
+    lines = spark.readStream.schema(JSON_LINE).parquet(stream_path(root, "click_json_lines"))
+    ingest.finish(publish.publish_lines(lines, settings, once=True))
+    topic = publish.read_message_archive(spark, settings.archive)
+    return messages.decode_messages(topic, keep=("key",)).withColumnRenamed("key", "message_key")
+
+
 def count_prefix_paths(lines: DataFrame, prefix: str, results_root: str,
                        started_at: dt.datetime) -> str:
     """The count job: the number of distinct paths in the click files whose

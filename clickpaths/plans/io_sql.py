@@ -1,7 +1,7 @@
 """DuckDB statements that state what the message, click-file, export and
 results-store jobs return. They read views named after the tables."""
 
-from clickpaths.plans.master_sql import INTEGER_SQL, edges_sql, label, paths_cte, top_sql
+from clickpaths.plans.master_sql import HOURLY_PATH_RANKINGS_SQL, INTEGER_SQL, edges_sql, label, paths_cte, top_sql, typed_sql
 from clickpaths.sources.messages import MAX_EPOCH_MS, MIN_EPOCH_MS
 
 _STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
@@ -63,6 +63,11 @@ STREAM_DAY_RANKING_SQL = paths_cte(
     source="(SELECT * FROM " + _as_master(_MESSAGES, True) + " WHERE year = 2025 AND month = 6 AND day = 4)"
 ) + _TOP_LINES
 
+STREAM_OPEN_CASES_SQL = paths_cte(source=_as_master(_MESSAGES, False)) + """
+SELECT userid, min(epochtime) AS case_start, max(epochtime) AS last_click, count(*)::BIGINT AS clicks,
+       arg_max(pageid_target, step) AS last_page
+FROM tagged JOIN paths USING (userid, path_no) WHERE NOT resolved GROUP BY userid"""
+
 RANK_DAY_PATHS_SQL = paths_cte(
     source="(SELECT * FROM click_master WHERE year = 2025 AND month = 6 AND day = 4)") + _TOP_LINES
 
@@ -78,6 +83,22 @@ SELECT count(*)::BIGINT AS distinct_paths FROM freq"""
 EXPORT_CLICKS_CSV_SQL = paths_cte() + """
 SELECT epochtime, userid, pageid_origin, pageid_target, case_status FROM clicks"""
 
+_LATE_HOURS = f"(SELECT hour_start FROM ({LATE_CLICK_HOURS_SQL}))"
+STALE_HOUR_RANKINGS_SQL = f"""
+SELECT year, month, day, hour, value, count FROM ({HOURLY_PATH_RANKINGS_SQL})
+WHERE make_timestamp(year, month, day, hour, 0, 0) IN {_LATE_HOURS}"""
+
+COMPACT_MASTER_TABLE_SQL = """
+SELECT DISTINCT * FROM click_master WHERE coalesce(epochtime, userid, pageid_origin, pageid_target, case_status) IS NOT NULL
+UNION ALL
+SELECT * FROM click_master WHERE coalesce(epochtime, userid, pageid_origin, pageid_target, case_status) IS NULL"""
+
+STREAM_PUBLISH_CLICK_FILES_SQL = f"""
+SELECT userid::VARCHAR AS message_key, epochtime::VARCHAR AS epochtime, userid::VARCHAR AS userid,
+       pageid_origin::VARCHAR AS pageid_origin, pageid_target::VARCHAR AS pageid_target,
+       CASE case_status WHEN true THEN 'True' WHEN false THEN 'False' END AS case_status
+FROM ({typed_sql(_as_master(_json_lines(None), False))}) WHERE userid IS NOT NULL"""
+
 _RANKINGS_CTE = """
 WITH f AS (
   SELECT regexp_extract(object_key, '^(.*)/[^/]*$', 1) AS run_id,

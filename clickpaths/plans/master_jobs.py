@@ -208,11 +208,11 @@ def path_length_variance(spark: SparkSession, root: str) -> DataFrame:
 
 # Per-partition runs -------------------------------------------------------
 
-def _partitioned_occurrences(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+def _partitioned_occurrences(table: DataFrame, keys: list[str]) -> DataFrame:
     known = F.lit(True)
     for k in keys:
         known = known & F.col(k).isNotNull()
-    clicks = master_clicks(spark, root).where(known)
+    clicks = click_source.usable_clicks(click_source.typed_clicks(table)).where(known)
     return paths.path_occurrences(clicks.select(*keys, "epochtime", "userid", "pageid_origin",
                                                 "pageid_target", "case_status"),
                                   group_cols=[*keys, "userid"])
@@ -220,15 +220,15 @@ def _partitioned_occurrences(spark: SparkSession, root: str, keys: list[str]) ->
 
 def daily_path_summary(spark: SparkSession, root: str) -> DataFrame:
     """The figures of a daily run, for every day of the table."""
-    return metrics.daily_summary(_partitioned_occurrences(spark, root, ["year", "month", "day"]))
+    return metrics.daily_summary(_partitioned_occurrences(master_table(spark, root), ["year", "month", "day"]))
 
 
-def partition_rankings(spark: SparkSession, root: str, keys: list[str], k: int = TOP) -> DataFrame:
-    """The top k paths of every partition named by `keys`, each resolved
+def partition_rankings(table: DataFrame, keys: list[str], k: int = TOP) -> DataFrame:
+    """The top k paths of every partition of `table` named by `keys`, each resolved
     alone. The per-partition cut is a row_number filter, which Spark plans with
     a group limit ahead of the shuffle, so no partition sends more than k rows
     per task to the final ranking."""
-    occ = _partitioned_occurrences(spark, root, keys)
+    occ = _partitioned_occurrences(table, keys)
     freq = occ.groupBy(*keys, "path").agg(F.sum("occurrences").cast("bigint").alias("count"))
     w = Window.partitionBy(*keys).orderBy(F.col("count").desc(), F.col("path").asc())
     return freq.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
@@ -237,13 +237,13 @@ def partition_rankings(spark: SparkSession, root: str, keys: list[str], k: int =
 
 def hourly_path_rankings(spark: SparkSession, root: str) -> DataFrame:
     """The top 1000 paths of every hour partition, each hour resolved alone."""
-    return partition_rankings(spark, root, list(PARTITION_FIELDS))
+    return partition_rankings(master_table(spark, root), list(PARTITION_FIELDS))
 
 
 def daily_path_rankings(spark: SparkSession, root: str) -> DataFrame:
     """The daily ranking job run for every day of the table in one pass: the
     top 1000 paths of each day, each day resolved alone."""
-    return partition_rankings(spark, root, ["year", "month", "day"])
+    return partition_rankings(master_table(spark, root), ["year", "month", "day"])
 
 
 def partition_ranking(table: DataFrame, values: dict[str, int], k: int = TOP) -> DataFrame:

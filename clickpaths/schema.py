@@ -42,6 +42,15 @@ MESSAGE = T.StructType(
     ]
 )
 
+# One line of a JSON-lines click file.
+JSON_LINE = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # One line of a ranking file: a path and how often it occurred.
 RANKING_LINE = T.StructType(
     [

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpaths.schema import CLICK_FIELDS, MASTER_TABLE, MESSAGE, PARTITION_FIELDS
+from clickpaths.sources.maintenance import by_hour
 from clickpaths.sources.messages import decode_messages, with_hour_partitions
 
 
@@ -65,8 +66,12 @@ def persist_stream(messages: DataFrame, settings: IngestSettings, once: bool = F
     year, month, day and hour.
 
     It runs micro-batches on the processing-time trigger until stopped, or,
-    with `once`, processes everything available and stops (backfill, tests)."""
-    writer = (master_rows(messages).writeStream
+    with `once`, processes everything available and stops (backfill, tests). A
+    backfill touches many hours at once, so its rows are first dealt to tasks by
+    hour: each batch writes one file per hour. `maxFilesPerTrigger` of the source
+    bounds a batch, and with it the size of those files."""
+    rows = by_hour(master_rows(messages)) if once else master_rows(messages)
+    writer = (rows.writeStream
               .format(settings.file_format)
               .outputMode("append")
               .partitionBy(*PARTITION_FIELDS)
@@ -82,15 +87,19 @@ def read_ingested(spark: SparkSession, settings: IngestSettings) -> DataFrame:
         *CLICK_FIELDS, *PARTITION_FIELDS)
 
 
-def ingest_available(spark: SparkSession, source: DataFrame, settings: IngestSettings,
-                     timeout_s: float | None = None) -> None:
-    """Runs the ingest query once over all available messages and waits. If that
-    takes longer than `timeout_s`, it stops and raises TimeoutError; a later run
-    with the same settings goes on from there."""
-    query = persist_stream(source, settings, once=True)
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Waits for a query that reads what is available and stops. If that takes longer
+    than `timeout_s`, it is stopped and TimeoutError is raised; a later run with the
+    same checkpoint goes on from there."""
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
         raise TimeoutError(f"messages were left after {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
+
+
+def ingest_available(spark: SparkSession, source: DataFrame, settings: IngestSettings,
+                     timeout_s: float | None = None) -> None:
+    """Runs the ingest query once over all available messages and waits (see `finish`)."""
+    finish(persist_stream(source, settings, once=True), timeout_s)

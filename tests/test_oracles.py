@@ -55,6 +55,10 @@ CASES = {
     "json_lines_top_paths": (io_jobs.json_lines_top_paths, io_sql.JSON_LINES_TOP_PATHS_SQL),
     "count_day_file_paths": (io_jobs.count_day_file_paths, io_sql.COUNT_DAY_FILE_PATHS_SQL),
     "rank_day_paths": (io_jobs.rank_day_paths, io_sql.RANK_DAY_PATHS_SQL),
+    "stream_open_cases": (io_jobs.stream_open_cases, io_sql.STREAM_OPEN_CASES_SQL),
+    "stale_hour_rankings": (io_jobs.stale_hour_rankings, io_sql.STALE_HOUR_RANKINGS_SQL),
+    "compact_master_table": (io_jobs.compact_master_table, io_sql.COMPACT_MASTER_TABLE_SQL),
+    "stream_publish_click_files": (io_jobs.stream_publish_click_files, io_sql.STREAM_PUBLISH_CLICK_FILES_SQL),
     "export_clicks_csv": (io_jobs.export_clicks_csv, io_sql.EXPORT_CLICKS_CSV_SQL),
     "list_result_runs": (io_jobs.list_result_runs, io_sql.LIST_RESULT_RUNS_SQL),
     "load_run_rankings": (io_jobs.load_run_rankings, io_sql.LOAD_RUN_RANKINGS_SQL),
@@ -63,7 +67,7 @@ CASES = {
 }
 
 # Queries checked on the small table copy with nulls, repeats and odd keys.
-ODD = ["shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
+ODD = ["stream_open_cases", "stale_hour_rankings", "compact_master_table", "stream_publish_click_files", "shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
        "typed_clicks", "derive_click_origin", "user_histories", "unusable_clicks", "turnaround_rates",
        "decode_click_messages", "late_click_hours", "stream_day_ranking", "json_lines_path_frequencies",
        "show_run_rankings", "run_sankey_edges", "events_top_paths_with_empty", "events_path_records"]
