@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickpaths.llm.frames import FLUSH_ROWS, arrow_schema, written
 
 # Ids that differ only below this number share a shard, so a bitmap has at most so many bits.
-SHARD_IDS = 4096
+SHARD_IDS = 512
 KEY_BYTES = 16
 ROOT = bytes(KEY_BYTES)
 WORD = r"[^\x20\x09-\x0D]+"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,20 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import clickpaths
 from clickpaths.config import new_work_dir
 
 FLUSH_ROWS = 2000
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Tells the Python workers of a local session where this package lies. On a
-    cluster it is installed or comes with --py-files."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        context.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(clickpaths.__file__))))
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """Writes a frame once to the cluster's shared folder and reads it back, so
     later steps neither repeat its work nor depend on the executors that did it."""

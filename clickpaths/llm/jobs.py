@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpaths.config import new_work_dir
+from clickpaths.config import let_workers_import, new_work_dir
 from clickpaths.llm import (
     benchmark_overlap,
     credentials,
@@ -20,7 +20,6 @@ from clickpaths.llm import (
     toxicity,
     url_rules,
 )
-from clickpaths.llm.frames import let_workers_import
 from clickpaths.plans import catalog
 
 # A document is contaminated when at least one word in 20 lies in a benchmark passage.
