@@ -41,12 +41,16 @@ def test_files_per_hour_follow_the_size_of_the_data(spark, tmp_path):
     rows = spark.range(60_000).selectExpr(
         "cast(id as string) epochtime", "uuid() userid", "'1' pageid_origin", "'2' pageid_target", "'True' case_status",
         "2025 year", "6 month", "4 day", "if(id < 100, 1, 2) hour").repartition(12)
-    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB")
+    # Sizes at which this small table counts as large.
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10KB"}
+    before = {name: spark.conf.get(name) for name in small}
     try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
         compact_table(rows, f"{tmp_path}/table")
     finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     files = {hour[-6:]: count for hour, count in files_by_hour(tmp_path / "table").items()}
     assert files["hour=1"] == 1 and 3 <= files["hour=2"] <= 12
     assert read_compacted(spark, f"{tmp_path}/table").count() == 60_000
