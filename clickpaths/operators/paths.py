@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpaths.operators.sequence import (
@@ -82,14 +82,24 @@ def user_histories(clicks: DataFrame,
         "n_clicks", F.size("clicks").cast("int"))
 
 
+def turned_back(sequenced: DataFrame) -> Column:
+    """Whether the user turned back at a distinct click: the pages before and after it
+    in its path are equal and differ from its own. Copies of a click follow each other,
+    so several of them are no turnaround."""
+    return F.coalesce((F.col("copies") == 1) & ~F.col("prev_status") & ~F.col("case_status")
+                      & (F.col("prev_target") == F.col("next_target")) & (F.col("prev_target") != F.col("pageid_target")), F.lit(False))
+
+
 def path_pieces(sequenced: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """What each distinct click adds to the paths: the group columns and a struct
     `p` with its path number, place `k`, page `t`, copies `n`, flag `s`, time `e`,
-    and `run`, true when the copies are one-page paths of their own."""
+    `turn`, 1 at a turnaround, and `run`, true when the copies are one-page paths of
+    their own."""
     def piece(path_no, n, run):
         return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
                         F.col("pageid_target").alias("t"), n.cast("bigint").alias("n"),
-                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"), F.lit(run).alias("run"))
+                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"),
+                        turned_back(sequenced).cast("int").alias("turn"), F.lit(run).alias("run"))
 
     status = F.col("case_status")
     # A resolving click ends its path once; its further copies are new paths.
@@ -100,27 +110,30 @@ def path_pieces(sequenced: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         F.explode(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))).alias("p"))
 
 
-def path_lengths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
-    """Length and flag of every path, without its pages: the group columns,
-    path_no, path_length, resolved and `occurrences`, as in `path_occurrences`.
+def path_summaries(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
+                   chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+    """Figures of every path, without its pages: the group columns, path_no, resolved,
+    path_length, `entry_page`, `path_start` and `path_end` (times of its first and last
+    click), `turnarounds` and `occurrences`, as in `path_occurrences`.
 
-    Lengths are sums, so a path of any length takes one small row, and tasks add
-    up their clicks before the shuffle."""
+    All are sums or extremes, so a path of any length takes one small row, and tasks
+    add up their clicks before the shuffle."""
     group_cols = list(group_cols)
     pieces = path_pieces(sequence_clicks(clicks, group_cols, chunk_ms, dense_rows), group_cols)
     summed = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
-        F.sum("p.n").alias("n"), F.bool_or("p.s").alias("resolved"), F.bool_or("p.run").alias("run"))
+        F.sum("p.n").alias("n"), F.bool_or("p.s").alias("resolved"), F.bool_or("p.run").alias("run"),
+        F.min_by("p.t", "p.k").alias("entry_page"), F.min("p.e").alias("path_start"), F.max("p.e").alias("path_end"),
+        F.sum("p.turn").alias("turnarounds"))
     one = F.lit(1).cast("bigint")
     return summed.select(
-        *group_cols, "path_no", "resolved",
+        *group_cols, "path_no", "resolved", "entry_page", "path_start", "path_end", "turnarounds",
         F.when(F.col("run"), one).otherwise(F.col("n")).alias("path_length"),
         F.when(F.col("run"), F.col("n")).otherwise(one).alias("occurrences"))
 
 
 def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
                      chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
-                     sequenced: DataFrame | None = None) -> DataFrame:
+                     sequenced: DataFrame | None = None, resolved_only: bool = False) -> DataFrame:
     """Paths in compact form: one row per path, except that a run of equal
     one-page paths made by copies of one resolving click is one row.
 
@@ -133,23 +146,25 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     click with n copies also adds a run piece for the n - 1 one-page paths
     after it, under the next path number, which no other click uses. One
     grouping by (history, path_no) then builds every path; its map-side
-    partial collect merges the pieces of each task before the shuffle.
+    partial collect merges the pieces of each task before the shuffle. With
+    `resolved_only` the clicks after a history's last resolving click are dropped
+    before that.
     """
     group_cols = list(group_cols)
     seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
+    if resolved_only:
+        seq = seq.where(F.col("first_path_no") < F.col("resolving_clicks"))
     pieces = path_pieces(seq, group_cols)
     built = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
-        F.sort_array(F.collect_list(F.col("p").dropFields("path_no"))).alias("cs"))
+        F.sort_array(F.collect_list(F.struct("p.k", "p.t", "p.n"))).alias("cs"),
+        F.bool_or("p.s").alias("resolved"), F.min("p.e").alias("path_start"), F.bool_or("p.run").alias("run"))
 
     first = F.element_at("cs", 1)
-    is_run = first["run"]
-    path = F.when(is_run, F.array(first["t"])).otherwise(
+    path = F.when(F.col("run"), F.array(first["t"])).otherwise(
         F.flatten(F.transform("cs", lambda c: F.array_repeat(c["t"], c["n"].cast("int")))))
     return built.select(
-        *group_cols, "path_no", path.alias("path"),
-        F.element_at("cs", -1)["s"].alias("resolved"),
-        first["e"].alias("path_start"),
-        F.when(is_run, first["n"]).otherwise(F.lit(1).cast("bigint")).alias("occurrences"),
+        *group_cols, "path_no", path.alias("path"), "resolved", "path_start",
+        F.when(F.col("run"), first["n"]).otherwise(F.lit(1).cast("bigint")).alias("occurrences"),
     ).withColumn("path_length", F.size("path").cast("int"))
 
 
@@ -186,11 +201,9 @@ def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bo
     resolved, as some reports count; `resolved_only` drops unfinished paths.
     """
     seq = sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows)
-    occ = path_occurrences(clicks, sequenced=seq)
-    if keep_empty:
+    occ = path_occurrences(clicks, sequenced=seq, resolved_only=resolved_only)
+    if keep_empty and not resolved_only:
         occ = occ.unionByName(trailing_empty_paths(clicks, sequenced=seq))
-    if resolved_only:
-        occ = occ.where("resolved")
     return expand_occurrences(occ).select("userid", "path_no", "path", "resolved")
 
 

@@ -15,7 +15,8 @@ numbers in three steps that never gather a whole user:
    target, origin) combination, so no piece is unbounded. A window
    partitioned by (user, chunk, piece) gives each click the clicks and
    resolving clicks before it within its piece, and the click just before it.
-3. A small table with one row per (user, chunk, piece) carries the totals of
+3. A table with one row per (user, chunk, piece), of three numbers and two pages
+   each, carries the totals of
    earlier pieces, in two levels: a window per (user, chunk) over its pieces
    (at most one per millisecond of a chunk), then a window per user over its
    chunks (at most one per chunk of time), so neither grows with the number
@@ -72,7 +73,9 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     clicks the row stands for), `first_step` (1-based position of its first
     copy), `first_path_no` (resolving clicks before its first copy),
     `prev_target` and `prev_status` (the click before its first copy; null at
-    the start of a history), `chunk` and `piece`.
+    the start of a history), `next_target` (the click after its last copy; null at
+    the end), `resolving_clicks` (those of the whole history), `chunk` and `piece`.
+    What a query does not read is not computed.
     """
     group_cols = list(group_cols)
     order = click_order(clicks)
@@ -103,30 +106,35 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         F.coalesce(F.sum(true_copies).over(before), F.lit(0)).alias("trues_before"),
         F.lag("pageid_target").over(in_piece).alias("lag_target"),
         F.lag("case_status").over(in_piece).alias("lag_status"),
+        F.lead("pageid_target").over(in_piece).alias("lead_target"),
     )
 
-    # Totals per piece, read off the running counts of its last row.
-    summary = local.groupBy(*part).agg(
-        F.max(F.col("clicks_before") + F.col("copies")).alias("piece_clicks"),
-        F.max(F.col("trues_before") + true_copies).alias("piece_trues"),
+    # Totals per piece. They are summed up from the clicks as they lie, so only the
+    # running counts above need the clicks sorted.
+    summary = chunked.groupBy(*part).agg(
+        F.sum("copies").alias("piece_clicks"),
+        F.sum(true_copies).alias("piece_trues"),
         F.max_by(F.struct(F.col("pageid_target").alias("t"), F.col("case_status").alias("s")),
                  F.struct(*order)).alias("last_click"),
+        F.min_by("pageid_target", F.struct(*order)).alias("first_target"),
     )
     # Earlier pieces of the same chunk (at most one per millisecond of it) ...
     chunk_cols = group_cols + ["chunk"]
     pieces = Window.partitionBy(*chunk_cols).orderBy("piece")
     earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
     piece_carry = summary.select(
-        *part, "piece_clicks", "piece_trues", "last_click",
+        *part, "piece_clicks", "piece_trues", "last_click", "first_target",
         F.coalesce(F.sum("piece_clicks").over(earlier_pieces), F.lit(0)).alias("clicks_in_chunk"),
         F.coalesce(F.sum("piece_trues").over(earlier_pieces), F.lit(0)).alias("trues_in_chunk"),
         F.lag("last_click").over(pieces).alias("prev_piece_last"),
+        F.lead("first_target").over(pieces).alias("next_piece_first"),
     )
     # ... and earlier chunks of the same history (at most one per chunk of time).
     chunks = piece_carry.groupBy(*chunk_cols).agg(
         F.max(F.col("clicks_in_chunk") + F.col("piece_clicks")).alias("chunk_clicks"),
         F.max(F.col("trues_in_chunk") + F.col("piece_trues")).alias("chunk_trues"),
         F.max_by("last_click", "piece").alias("chunk_last"),
+        F.min_by("first_target", "piece").alias("chunk_first"),
     )
     across = Window.partitionBy(*group_cols).orderBy("chunk")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,12 +143,16 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         F.coalesce(F.sum("chunk_clicks").over(earlier), F.lit(0)).alias("chunk_carry_clicks"),
         F.coalesce(F.sum("chunk_trues").over(earlier), F.lit(0)).alias("chunk_carry_trues"),
         F.lag("chunk_last").over(across).alias("prev_chunk_last"),
+        F.lead("chunk_first").over(across).alias("next_chunk_first"),
+        F.sum("chunk_trues").over(Window.partitionBy(*group_cols)).alias("resolving_clicks"),
     )
     carry = piece_carry.join(chunk_carry, chunk_cols).select(
         *part,
         (F.col("chunk_carry_clicks") + F.col("clicks_in_chunk")).alias("carry_clicks"),
         (F.col("chunk_carry_trues") + F.col("trues_in_chunk")).alias("carry_trues"),
         F.coalesce(F.col("prev_piece_last"), F.col("prev_chunk_last")).alias("prev_last"),
+        F.coalesce("next_piece_first", "next_chunk_first").alias("next_first"),
+        "resolving_clicks",
     )
 
     first_in_piece = F.col("lag_status").isNull()
@@ -152,6 +164,8 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
         (F.col("carry_trues") + F.col("trues_before")).cast("bigint").alias("first_path_no"),
         F.when(first_in_piece, F.col("prev_last.t")).otherwise(F.col("lag_target")).alias("prev_target"),
         F.when(first_in_piece, F.col("prev_last.s")).otherwise(F.col("lag_status")).alias("prev_status"),
+        F.coalesce("lead_target", "next_first").alias("next_target"),
+        "resolving_clicks",
         "chunk",
         "piece",
     )

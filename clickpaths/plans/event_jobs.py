@@ -49,12 +49,12 @@ def events_distinct_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def events_path_length_stats(spark: SparkSession, root: str) -> DataFrame:
     """Number, mean length and population variance of resolved paths."""
-    return metrics.path_length_stats(paths.path_lengths(event_clicks(spark, root)))
+    return metrics.path_length_stats(paths.path_summaries(event_clicks(spark, root)))
 
 
 def events_turnarounds(spark: SparkSession, root: str) -> DataFrame:
     """Every A, B, A turnaround within a path of the event log."""
-    return metrics.turnarounds(event_occurrences(spark, root))
+    return metrics.turnarounds(sequence_clicks(event_clicks(spark, root)))
 
 
 def events_sankey_edges(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpaths.operators import metrics, paths, ranking
+from clickpaths.operators import metrics, paths, patterns, ranking
 from clickpaths.operators.sequence import sequence_clicks
 from clickpaths.plans.catalog import read_table
 from clickpaths.schema import PARTITION_FIELDS
@@ -25,6 +25,9 @@ SANKEY_PAGE = 1
 TOP = ranking.DEFAULT_TOP
 DAY = (2025, 6, 4)
 HOUR = 13
+LEAST_SUPPORT = 0.02
+# When the site changed: 2025-06-05 00:00 UTC, in epoch milliseconds.
+CHANGE_TIME = 1_749_081_600_000
 
 
 def master_table(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +132,7 @@ def path_frequencies_with_empty(spark: SparkSession, root: str) -> DataFrame:
 
 def resolved_path_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """How often each page sequence occurs as a resolved path."""
-    return ranking.path_frequencies(master_occurrences(spark, root).where("resolved"))
+    return ranking.path_frequencies(paths.path_occurrences(_clicks(spark, root), resolved_only=True))
 
 
 def distinct_path_count(spark: SparkSession, root: str) -> DataFrame:
@@ -178,32 +181,51 @@ def sankey_edges_top1000(spark: SparkSession, root: str) -> DataFrame:
     return ranking.sankey_edges(ranking.top_paths(path_frequencies(spark, root), TOP), SANKEY_PAGE)
 
 
+def frequent_page_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The page patterns that at least 2 % of all resolved paths share."""
+    return patterns.frequent_patterns(resolved_path_frequencies(spark, root), LEAST_SUPPORT)
+
+
 # Statistics ---------------------------------------------------------------------
 
 def path_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many paths have each length, and their share of all paths."""
-    return metrics.path_length_distribution(paths.path_lengths(_clicks(spark, root)))
+    return metrics.path_length_distribution(paths.path_summaries(_clicks(spark, root)))
 
 
 def flag_turnarounds(spark: SparkSession, root: str) -> DataFrame:
     """Per path, how many times the user doubled back (A, B, A)."""
-    return metrics.flag_turnarounds(paths.expand_occurrences(master_occurrences(spark, root)))
+    return metrics.flag_turnarounds(paths.expand_occurrences(paths.path_summaries(_clicks(spark, root))))
 
 
 def turnaround_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per page: visits, turnarounds at the page, and their ratio."""
-    clicks = _clicks(spark, root)
-    return metrics.turnaround_rates(clicks, paths.path_occurrences(clicks))
+    return metrics.turnaround_rates(sequence_clicks(_clicks(spark, root)))
+
+
+def unexpected_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Pages where customers turn back significantly more often than on the whole site."""
+    return metrics.unexpected_turnarounds(sequence_clicks(_clicks(spark, root)))
+
+
+def page_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: cases it resolves, customers who give up there, clicks still needed."""
+    return metrics.page_outcomes(sequence_clicks(_clicks(spark, root)))
+
+
+def site_change_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers resolve more cases, in fewer pages, after a change of the site."""
+    return metrics.compare_change(paths.path_summaries(_clicks(spark, root)), CHANGE_TIME)
 
 
 def mean_path_length(spark: SparkSession, root: str) -> DataFrame:
     """The average length of resolved paths."""
-    return metrics.mean_path_length(paths.path_lengths(_clicks(spark, root)))
+    return metrics.mean_path_length(paths.path_summaries(_clicks(spark, root)))
 
 
 def path_length_variance(spark: SparkSession, root: str) -> DataFrame:
     """The population variance of resolved path lengths."""
-    return metrics.path_length_variance(paths.path_lengths(_clicks(spark, root)))
+    return metrics.path_length_variance(paths.path_summaries(_clicks(spark, root)))
 
 
 # Per-partition runs -------------------------------------------------------

@@ -142,6 +142,42 @@ SELECT v.page, v.visits, coalesce(p.turnarounds, 0)::BIGINT AS turnarounds,
        coalesce(p.turnarounds, 0) / v.visits AS rate
 FROM visits v LEFT JOIN per_page p ON v.page = p.page"""
 
+UNEXPECTED_TURNAROUNDS_SQL = PATHS_CTE + _TURNS + """,
+inner_clicks AS (
+  SELECT pageid_target AS page, count(*)::BIGINT AS n
+  FROM (SELECT *, lag(step) OVER w AS before, lead(step) OVER w AS after FROM tagged WINDOW w AS (PARTITION BY userid, path_no ORDER BY step))
+  WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY 1),
+per_page AS (SELECT i.page, n, (SELECT count(*) FROM turns t WHERE t.page = i.page)::BIGINT AS t FROM inner_clicks i),
+site AS (SELECT sum(t) / sum(n) AS p FROM per_page),
+scored AS (SELECT *, CASE WHEN p > 0 AND p < 1 THEN (t - n * p) / sqrt(n * p * (1 - p)) END AS z FROM per_page, site)
+SELECT page, n AS passages, t AS turnarounds, t / n AS rate, n * p AS expected, z AS z_score, coalesce(z > 3, false) AS unexpected
+FROM scored"""
+
+PAGE_OUTCOMES_SQL = PATHS_CTE + """,
+placed AS (SELECT t.pageid_target AS page, resolved,
+                  row_number() OVER (PARTITION BY t.userid, t.path_no ORDER BY step DESC) - 1 AS to_go
+           FROM tagged t JOIN paths p ON t.userid = p.userid AND t.path_no = p.path_no)
+SELECT page, count(*)::BIGINT AS visits, count(*) FILTER (WHERE resolved AND to_go = 0)::BIGINT AS resolved,
+       count(*) FILTER (WHERE NOT resolved AND to_go = 0)::BIGINT AS abandoned,
+       count(*) FILTER (WHERE resolved AND to_go = 0) / count(*) AS resolution_rate,
+       avg(to_go) FILTER (WHERE resolved) AS clicks_to_success
+FROM placed GROUP BY page"""
+
+SITE_CHANGE_COMPARISON_SQL = PATHS_CTE + """,
+timed AS (SELECT userid, path_no, min(epochtime) AS first_click, max(epochtime) AS last_click FROM tagged GROUP BY ALL),
+sided AS (SELECT path[1] AS entry_page, len(path) AS n, resolved, last_click < 1749081600000 AS earlier
+          FROM paths JOIN timed USING (userid, path_no) WHERE last_click < 1749081600000 OR first_click >= 1749081600000),
+pages AS (
+  SELECT entry_page, count(*) FILTER (WHERE earlier) AS pb, count(*) FILTER (WHERE NOT earlier) AS pa,
+         count(*) FILTER (WHERE earlier AND resolved) AS nb, count(*) FILTER (WHERE NOT earlier AND resolved) AS na,
+         avg(n) FILTER (WHERE earlier AND resolved) AS lb, avg(n) FILTER (WHERE NOT earlier AND resolved) AS la,
+         var_samp(n) FILTER (WHERE earlier AND resolved) AS vb, var_samp(n) FILTER (WHERE NOT earlier AND resolved) AS va
+  FROM sided GROUP BY entry_page)
+SELECT entry_page, pb::BIGINT AS paths_before, pa::BIGINT AS paths_after, nb / nullif(pb, 0) AS share_before,
+       na / nullif(pa, 0) AS share_after, lb AS length_before, la AS length_after,
+       (la - lb) / nullif(sqrt(va / na + vb / nb), 0) AS length_t
+FROM pages"""
+
 DAILY_PATH_SUMMARY_SQL = DAILY_PATHS_CTE + """
 SELECT year, month, day, sum(path_length)::BIGINT AS clicks, count(*)::BIGINT AS paths,
        count(*) FILTER (WHERE resolved)::BIGINT AS resolved_paths,

@@ -100,7 +100,7 @@ def test_edge_case_sankey_and_turnarounds(edge_cases):
     freq = ranking.path_frequencies(occ)
     edges = {tuple(r) for r in ranking.sankey_edges(freq, 5).collect()}
     assert edges == {("self", "5", 3), ("[0]", "5", 1), ("[7, 8, 7]", "5", 1)}
-    turns = metrics.turnarounds(paths.expand_occurrences(occ)).collect()
+    turns = metrics.turnarounds(sequence_clicks(edge_cases)).collect()
     assert [(r.userid, r.path_no, r.position, r.page) for r in turns] == [(3, 0, 2, 8)]
 
 
@@ -114,7 +114,7 @@ def test_edge_case_length_stats(edge_cases):
 def test_summed_lengths_equal_those_of_whole_paths(edge_cases):
     columns = ["userid", "path_no", "resolved", "path_length", "occurrences"]
     whole = paths.path_occurrences(edge_cases).select(*columns).collect()
-    assert sorted(map(tuple, paths.path_lengths(edge_cases).select(*columns).collect())) == sorted(map(tuple, whole))
+    assert sorted(map(tuple, paths.path_summaries(edge_cases).select(*columns).collect())) == sorted(map(tuple, whole))
 
 
 def test_shortest_resolved_paths_keep_ties_and_count_longer_ones(spark):
@@ -127,11 +127,39 @@ def test_shortest_resolved_paths_keep_ties_and_count_longer_ones(spark):
 
 def test_turnaround_needs_a_different_middle_page(spark):
     rows = [(i, 1, None, p, False) for i, p in enumerate([7, 7, 7, 3, 4, 3, 3])]
-    occ = paths.expand_occurrences(paths.path_occurrences(clicks_df(spark, rows)))
-    flags = metrics.flag_turnarounds(occ).first()
+    summaries = paths.expand_occurrences(paths.path_summaries(clicks_df(spark, rows)))
+    flags = metrics.flag_turnarounds(summaries).first()
     assert flags.turnarounds == 1 and flags.has_turnaround
 
 
+def test_page_outcomes_and_unexpected_turnarounds(spark):
+    # User 1 resolves after 7, 8, 7; user 2 gives up at 8; user 3 resolves twice at 9 in one millisecond.
+    rows = [(1, 1, None, 7, False), (2, 1, None, 8, False), (3, 1, None, 7, True), (1, 2, None, 8, False), (5, 3, None, 9, True), (5, 3, None, 9, True)]
+    seq = sequence_clicks(clicks_df(spark, rows), chunk_ms=2)
+    assert sorted(map(tuple, metrics.page_outcomes(seq).collect())) == [
+        (7, 2, 1, 0, 0.5, 1.0), (8, 2, 0, 1, 0.0, 1.0), (9, 2, 2, 0, 1.0, 0.0)]
+    assert [tuple(r) for r in metrics.unexpected_turnarounds(seq).collect()] == [(8, 1, 1, 1.0, 1.0, None, False)]
+
+    # Users go 1, 2, 3 on 99 of 100 trips, and turn back at 5 on 5 of 5.
+    trips = [(i, [1, 2, 3] if i else [1, 2, 1]) for i in range(100)] + [(100 + i, [4, 5, 4]) for i in range(5)]
+    rows = [(step, user, None, page, False) for user, pages in trips for step, page in enumerate(pages)]
+    found = {r.page: r for r in metrics.unexpected_turnarounds(sequence_clicks(clicks_df(spark, rows))).collect()}
+    chance = 6 / 105
+    assert (found[5].unexpected, found[2].unexpected) == (True, False)
+    assert found[5].z_score == pytest.approx((5 - 5 * chance) / (5 * chance * (1 - chance)) ** 0.5)
+
+
+def test_change_comparison(spark):
+    def path(user, start, pages, resolved=True):
+        return [(start + i, user, None, page, resolved and i == len(pages) - 1) for i, page in enumerate(pages)]
+
+    rows = [*path(1, 10, [7, 1, 2]), *path(2, 10, [7, 1, 2, 3, 4]), *path(3, 10, [7], False), *path(4, 98, [7, 1, 2, 3]),
+            *path(5, 100, [7, 1]), *path(6, 100, [7, 2]), *path(7, 200, [8])]
+    found = {r.entry_page: tuple(r)[1:] for r in metrics.compare_change(paths.path_summaries(clicks_df(spark, rows)), 100).collect()}
+    assert found[7] == (3, 2, pytest.approx(2 / 3), 1.0, 4.0, 2.0, pytest.approx(-2.0))
+    assert found[8] == (0, 1, None, 1.0, None, 1.0, None)
+
+
 def test_repeated_resolving_click_makes_one_page_paths(spark):
     # Three copies of one resolving click: it ends the open path once, then
     # each further copy is a one-page path of its own.

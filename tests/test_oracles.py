@@ -24,6 +24,9 @@ CASES = {
     "path_length_distribution": (master_jobs.path_length_distribution, master_sql.PATH_LENGTH_DISTRIBUTION_SQL),
     "flag_turnarounds": (master_jobs.flag_turnarounds, master_sql.FLAG_TURNAROUNDS_SQL),
     "turnaround_rates": (master_jobs.turnaround_rates, master_sql.TURNAROUND_RATES_SQL),
+    "unexpected_turnarounds": (master_jobs.unexpected_turnarounds, master_sql.UNEXPECTED_TURNAROUNDS_SQL),
+    "page_outcomes": (master_jobs.page_outcomes, master_sql.PAGE_OUTCOMES_SQL),
+    "site_change_comparison": (master_jobs.site_change_comparison, master_sql.SITE_CHANGE_COMPARISON_SQL),
     "mean_path_length": (master_jobs.mean_path_length, master_sql.MEAN_PATH_LENGTH_SQL),
     "path_length_variance": (master_jobs.path_length_variance, master_sql.PATH_LENGTH_VARIANCE_SQL),
     "daily_path_summary": (master_jobs.daily_path_summary, master_sql.DAILY_PATH_SUMMARY_SQL),
@@ -67,7 +70,7 @@ CASES = {
 }
 
 # Queries checked on the small table copy with nulls, repeats and odd keys.
-ODD = ["stream_open_cases", "stale_hour_rankings", "compact_master_table", "stream_publish_click_files", "shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
+ODD = ["unexpected_turnarounds", "page_outcomes", "site_change_comparison", "flag_turnarounds", "resolved_path_frequencies", "stream_open_cases", "stale_hour_rankings", "compact_master_table", "stream_publish_click_files", "shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
        "typed_clicks", "derive_click_origin", "user_histories", "unusable_clicks", "turnaround_rates",
        "decode_click_messages", "late_click_hours", "stream_day_ranking", "json_lines_path_frequencies",
        "show_run_rankings", "run_sankey_edges", "events_top_paths_with_empty", "events_path_records"]

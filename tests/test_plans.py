@@ -38,6 +38,19 @@ def test_histories_are_ordered_per_user_and_chunk(spark, sf001):
     assert windows and all("chunk" in line or "specifiedwindowframe" in line for line in windows)
 
 
+def test_clicks_are_sorted_once_for_their_order(spark, sf001):
+    text = executed(master_jobs.path_frequencies(spark, sf001))
+    # One window over the clicks, and one over the pieces and one over the chunks of each history.
+    keys = [line.split("], [")[-2] for line in text.splitlines() if " Window [" in line]
+    assert sorted(key.count("#") for key in keys) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("job", [master_jobs.flag_turnarounds, master_jobs.turnaround_rates, master_jobs.unexpected_turnarounds,
+                                 master_jobs.page_outcomes, master_jobs.site_change_comparison, event_jobs.events_turnarounds])
+def test_page_statistics_gather_no_paths(spark, sf001, job):
+    assert "collect_list" not in executed(job(spark, sf001))
+
+
 def test_hour_filter_reaches_the_scan(spark, sf001):
     text = executed(master_jobs.clicks_for_hour(spark, sf001))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(month), IsNotNull(day), IsNotNull(hour), " \
