@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clickpaths.operators.sequence import (
     DEFAULT_CHUNK_MS,
-    DENSE_CHUNK_ROWS,
     click_steps,
     expand,
     sequence_clicks,
@@ -26,10 +25,10 @@ from clickpaths.operators.sequence import (
 
 
 def order_clicks(clicks: DataFrame,
-                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                 chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Numbers each user's clicks in time order: the five typed fields and a
     1-based `step`. Equal clicks take consecutive steps."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
     return steps.select(
         "epochtime", "userid", "pageid_origin", "pageid_target", "case_status",
         F.col("step").cast("int").alias("step"),
@@ -37,11 +36,11 @@ def order_clicks(clicks: DataFrame,
 
 
 def assign_path_numbers(clicks: DataFrame,
-                        chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                        chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Tags each click with the 0-based number of its path within its user: the
     number of the user's resolving clicks at earlier steps. A resolving click
     belongs to the path it ends."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
     return steps.select(
         "userid", F.col("step").cast("int").alias("step"), "epochtime", "pageid_target",
         "case_status", F.col("path_no").cast("bigint").alias("path_no"),
@@ -49,11 +48,11 @@ def assign_path_numbers(clicks: DataFrame,
 
 
 def derive_click_origin(clicks: DataFrame,
-                        chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                        chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """The origin implied by the history: the previous click's target, unless
     that click resolved the case (then a new path starts with no origin). The
     stored origin is ignored; logs without an origin field get one this way."""
-    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
+    steps = click_steps(sequence_clicks(clicks, chunk_ms=chunk_ms))
     return steps.select(
         "userid", F.col("step").cast("int").alias("step"), "pageid_target", "case_status",
         F.when(~F.col("prev_status"), F.col("prev_target")).alias("derived_origin"),
@@ -61,7 +60,7 @@ def derive_click_origin(clicks: DataFrame,
 
 
 def user_histories(clicks: DataFrame,
-                   chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                   chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """One row per user with all of the user's clicks in order, as an array of
     (epochtime, pageid_origin, pageid_target, case_status), and its length.
 
@@ -69,7 +68,7 @@ def user_histories(clicks: DataFrame,
     assembled from per-chunk pieces, but the result row itself is as large as
     the history.
     """
-    seq = sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows)
+    seq = sequence_clicks(clicks, chunk_ms=chunk_ms)
     entry = F.struct(
         F.col("epochtime"), F.col("pageid_origin"), F.col("pageid_target"), F.col("case_status"),
     )
@@ -82,7 +81,7 @@ def user_histories(clicks: DataFrame,
         "n_clicks", F.size("clicks").cast("int"))
 
 
-def turned_back(sequenced: DataFrame) -> Column:
+def turned_back() -> Column:
     """Whether the user turned back at a distinct click: the pages before and after it
     in its path are equal and differ from its own. Copies of a click follow each other,
     so several of them are no turnaround."""
@@ -90,28 +89,21 @@ def turned_back(sequenced: DataFrame) -> Column:
                       & (F.col("prev_target") == F.col("next_target")) & (F.col("prev_target") != F.col("pageid_target")), F.lit(False))
 
 
-def path_pieces(sequenced: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """What each distinct click adds to the paths: the group columns and a struct
-    `p` with its path number, place `k`, page `t`, copies `n`, flag `s`, time `e`,
-    `turn`, 1 at a turnaround, and `run`, true when the copies are one-page paths of
-    their own."""
+def path_pieces(sequenced: DataFrame) -> DataFrame:
+    """The distinct clicks with what each adds to the paths: a path number, how many
+    clicks `n`, and `run`, true when these are one-page paths of their own."""
     def piece(path_no, n, run):
-        return F.struct(path_no.alias("path_no"), F.col("first_step").alias("k"),
-                        F.col("pageid_target").alias("t"), n.cast("bigint").alias("n"),
-                        F.col("case_status").alias("s"), F.col("epochtime").alias("e"),
-                        turned_back(sequenced).cast("int").alias("turn"), F.lit(run).alias("run"))
+        return F.struct(path_no.alias("path_no"), n.cast("bigint").alias("n"), F.lit(run).alias("run"))
 
     status = F.col("case_status")
     # A resolving click ends its path once; its further copies are new paths.
     own = piece(F.col("first_path_no"), F.when(status, F.lit(1)).otherwise(F.col("copies")), False)
     run = piece(F.col("first_path_no") + 1, F.col("copies") - 1, True)
-    return sequenced.select(
-        *group_cols,
-        F.explode(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))).alias("p"))
+    return sequenced.select("*", F.inline(F.when(status & (F.col("copies") > 1), F.array(own, run)).otherwise(F.array(own))))
 
 
 def path_summaries(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                   chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                   chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Figures of every path, without its pages: the group columns, path_no, resolved,
     path_length, `entry_page`, `path_start` and `path_end` (times of its first and last
     click), `turnarounds` and `occurrences`, as in `path_occurrences`.
@@ -119,11 +111,12 @@ def path_summaries(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     All are sums or extremes, so a path of any length takes one small row, and tasks
     add up their clicks before the shuffle."""
     group_cols = list(group_cols)
-    pieces = path_pieces(sequence_clicks(clicks, group_cols, chunk_ms, dense_rows), group_cols)
-    summed = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
-        F.sum("p.n").alias("n"), F.bool_or("p.s").alias("resolved"), F.bool_or("p.run").alias("run"),
-        F.min_by("p.t", "p.k").alias("entry_page"), F.min("p.e").alias("path_start"), F.max("p.e").alias("path_end"),
-        F.sum("p.turn").alias("turnarounds"))
+    pieces = path_pieces(sequence_clicks(clicks, group_cols, chunk_ms))
+    summed = pieces.groupBy(*group_cols, "path_no").agg(
+        F.sum("n").alias("n"), F.bool_or("case_status").alias("resolved"), F.bool_or("run").alias("run"),
+        F.min_by("pageid_target", "first_step").alias("entry_page"),
+        F.min("epochtime").alias("path_start"), F.max("epochtime").alias("path_end"),
+        F.count_if(turned_back()).alias("turnarounds"))
     one = F.lit(1).cast("bigint")
     return summed.select(
         *group_cols, "path_no", "resolved", "entry_page", "path_start", "path_end", "turnarounds",
@@ -132,7 +125,7 @@ def path_summaries(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
 
 
 def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                     chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
+                     chunk_ms: int = DEFAULT_CHUNK_MS,
                      sequenced: DataFrame | None = None, resolved_only: bool = False) -> DataFrame:
     """Paths in compact form: one row per path, except that a run of equal
     one-page paths made by copies of one resolving click is one row.
@@ -151,13 +144,13 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     before that.
     """
     group_cols = list(group_cols)
-    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
+    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
     if resolved_only:
         seq = seq.where(F.col("first_path_no") < F.col("resolving_clicks"))
-    pieces = path_pieces(seq, group_cols)
-    built = pieces.groupBy(*group_cols, F.col("p.path_no").alias("path_no")).agg(
-        F.sort_array(F.collect_list(F.struct("p.k", "p.t", "p.n"))).alias("cs"),
-        F.bool_or("p.s").alias("resolved"), F.min("p.e").alias("path_start"), F.bool_or("p.run").alias("run"))
+    step, page = F.col("first_step").alias("k"), F.col("pageid_target").alias("t")
+    built = path_pieces(seq).groupBy(*group_cols, "path_no").agg(
+        F.sort_array(F.collect_list(F.struct(step, page, "n"))).alias("cs"),
+        F.bool_or("case_status").alias("resolved"), F.min("epochtime").alias("path_start"), F.bool_or("run").alias("run"))
 
     first = F.element_at("cs", 1)
     path = F.when(F.col("run"), F.array(first["t"])).otherwise(
@@ -169,13 +162,13 @@ def path_occurrences(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
 
 
 def trailing_empty_paths(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                         chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS,
+                         chunk_ms: int = DEFAULT_CHUNK_MS,
                          sequenced: DataFrame | None = None) -> DataFrame:
     """The empty path that some reports count after a history whose last
     click resolved: one row per such group, with the path_no it would take
     (the number of resolving clicks)."""
     group_cols = list(group_cols)
-    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms, dense_rows)
+    seq = sequenced if sequenced is not None else sequence_clicks(clicks, group_cols, chunk_ms)
     last = seq.groupBy(*group_cols).agg(
         F.max_by(F.struct("case_status", (F.col("first_path_no") + F.col("copies")).alias("n")),
                  F.col("first_step")).alias("last"))
@@ -194,13 +187,13 @@ def expand_occurrences(occ: DataFrame) -> DataFrame:
 
 
 def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bool = False,
-                  chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """One row per path occurrence: userid, path_no, path and resolved.
 
     `keep_empty` adds an empty path after every history whose last click
     resolved, as some reports count; `resolved_only` drops unfinished paths.
     """
-    seq = sequence_clicks(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows)
+    seq = sequence_clicks(clicks, chunk_ms=chunk_ms)
     occ = path_occurrences(clicks, sequenced=seq, resolved_only=resolved_only)
     if keep_empty and not resolved_only:
         occ = occ.unionByName(trailing_empty_paths(clicks, sequenced=seq))
@@ -208,20 +201,20 @@ def resolve_paths(clicks: DataFrame, keep_empty: bool = False, resolved_only: bo
 
 
 def path_records(clicks: DataFrame,
-                 chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                 chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """The documented path table: start time (epoch ms of the first click),
     user, pages and number of pages of each path, and whether it resolved."""
-    occ = expand_occurrences(path_occurrences(clicks, chunk_ms=chunk_ms, dense_rows=dense_rows))
+    occ = expand_occurrences(path_occurrences(clicks, chunk_ms=chunk_ms))
     return occ.select("path_start", "userid", "path", "path_length", "resolved", "path_no")
 
 
 def preview_paths(clicks: DataFrame, n: int = 1,
-                  chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                  chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """A repeatable look at results: the paths of the `n` smallest user ids, as
     one array of paths per user in path order."""
     users = clicks.select("userid").distinct().orderBy("userid").limit(n)
     chosen = clicks.join(F.broadcast(users), "userid", "left_semi")
-    occ = expand_occurrences(path_occurrences(chosen, chunk_ms=chunk_ms, dense_rows=dense_rows))
+    occ = expand_occurrences(path_occurrences(chosen, chunk_ms=chunk_ms))
     grouped = occ.groupBy("userid").agg(
         F.sort_array(F.collect_list(F.struct("path_no", "path"))).alias("ps"))
     return grouped.select("userid", F.transform("ps", lambda p: p["path"]).alias("paths"))

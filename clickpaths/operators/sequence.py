@@ -9,19 +9,15 @@ numbers in three steps that never gather a whole user:
 1. Exact copies of a click (redelivered messages) collapse into one row with a
    `copies` count. The grouping has a map-side partial aggregate, so even a
    very large group of copies is combined before it is shuffled.
-2. Each user's timeline is cut into chunks of `chunk_ms` milliseconds. A chunk
-   with more than `dense_rows` clicks is cut further, one piece per
-   millisecond; after step 1 a millisecond holds at most one row per (flag,
-   target, origin) combination, so no piece is unbounded. A window
-   partitioned by (user, chunk, piece) gives each click the clicks and
-   resolving clicks before it within its piece, and the click just before it.
-3. A table with one row per (user, chunk, piece), of three numbers and two pages
-   each, carries the totals of
-   earlier pieces, in two levels: a window per (user, chunk) over its pieces
-   (at most one per millisecond of a chunk), then a window per user over its
-   chunks (at most one per chunk of time), so neither grows with the number
-   of clicks. It is joined back on (user, chunk, piece); the large side is
-   already partitioned that way, so only the small side moves.
+2. Each user's timeline is cut into chunks of `chunk_ms` milliseconds. A window
+   partitioned by (user, chunk) gives each click the clicks and resolving clicks
+   before it within its chunk, and its neighbours. After step 1 a millisecond
+   holds at most one row per (flag, target, origin) combination, so no chunk is
+   unbounded.
+3. A table with one row per (user, chunk), of a few numbers and pages each,
+   carries the totals of earlier chunks: a window per user over its chunks, at
+   most one per chunk of time, so it does not grow with the number of clicks. It
+   is joined back on (user, chunk), where the clicks already lie.
 
 The order within a user is epochtime, then the optional `seq` tie-breaker, then
 case_status (false first), pageid_target and pageid_origin (nulls first).
@@ -36,14 +32,9 @@ from pyspark.sql import functions as F
 
 # Width of the time chunks that split one user's history across tasks. A
 # minute keeps even a user with a third of all clicks to small tasks, while the
-# per-chunk table stays narrow.
+# table of chunks has far fewer rows than there are clicks where users are busy.
 DEFAULT_CHUNK_MS = 60_000
 
-# Clicks above which one user's chunk is split by millisecond. The list of
-# such chunks is broadcast: it has at most one entry per this many clicks (a
-# million entries for 10^12 clicks).
-DENSE_CHUNK_ROWS = 1_000_000
-
 # Upper bound on rows generated from one array when copies are expanded; larger
 # groups are expanded in blocks so no single array holds them all.
 EXPAND_BLOCK = 4096
@@ -62,7 +53,7 @@ def _ordering(cols: Sequence[str]) -> list[Column]:
 
 
 def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
-                    chunk_ms: int = DEFAULT_CHUNK_MS, dense_rows: int = DENSE_CHUNK_ROWS) -> DataFrame:
+                    chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """One row per distinct click, with its place in the group's history.
 
     `clicks` must be usable clicks (userid, epochtime, pageid_target and
@@ -74,100 +65,63 @@ def sequence_clicks(clicks: DataFrame, group_cols: Sequence[str] = ("userid",),
     copy), `first_path_no` (resolving clicks before its first copy),
     `prev_target` and `prev_status` (the click before its first copy; null at
     the start of a history), `next_target` (the click after its last copy; null at
-    the end), `resolving_clicks` (those of the whole history), `chunk` and `piece`.
+    the end), `resolving_clicks` (those of the whole history) and `chunk`.
     What a query does not read is not computed.
     """
     group_cols = list(group_cols)
     order = click_order(clicks)
-    part = group_cols + ["chunk", "piece"]
+    part = group_cols + ["chunk"]
 
     collapsed = clicks.groupBy(*group_cols, *order).agg(F.count(F.lit(1)).alias("copies"))
-    # Chunk and piece are declared non-null (epochtime always is here), so the
-    # join below infers no extra filter and both uses of `local` share one
-    # shuffle.
+    # Chunk is declared non-null (epochtime always is here), so the join below infers no
+    # extra filter and both uses of `chunked` share one shuffle.
     chunk = F.floor(F.col("epochtime") / F.lit(chunk_ms)).cast("bigint")
-    with_chunk = collapsed.withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
-    # Density counts all clicks of the chunk (copies included), an upper bound
-    # on its distinct rows; reading `copies` also keeps this branch on the
-    # same collapsed rows as the main one, so their shuffle is shared.
-    dense = (with_chunk.groupBy(*group_cols, "chunk").agg(F.sum("copies").alias("clicks"))
-             .where(F.col("clicks") > F.lit(dense_rows)).select(*group_cols, "chunk", F.lit(True).alias("dense")))
-    piece = F.when(F.col("dense"), F.col("epochtime")).otherwise(F.lit(0).cast("bigint"))
-    chunked = (with_chunk.join(F.broadcast(dense), [*group_cols, "chunk"], "left")
-               .withColumn("piece", F.coalesce(piece, F.lit(0).cast("bigint"))).drop("dense"))
+    chunked = collapsed.withColumn("chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
     # A resolving click with several copies resolves once per copy.
     true_copies = F.when(F.col("case_status"), F.col("copies")).otherwise(F.lit(0))
 
-    in_piece = Window.partitionBy(*part).orderBy(*_ordering(order))
-    before = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(*part).orderBy(*_ordering(order))
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.select(
         "*",
         F.coalesce(F.sum("copies").over(before), F.lit(0)).alias("clicks_before"),
         F.coalesce(F.sum(true_copies).over(before), F.lit(0)).alias("trues_before"),
-        F.lag("pageid_target").over(in_piece).alias("lag_target"),
-        F.lag("case_status").over(in_piece).alias("lag_status"),
-        F.lead("pageid_target").over(in_piece).alias("lead_target"),
+        F.lag("pageid_target").over(in_chunk).alias("lag_target"),
+        F.lag("case_status").over(in_chunk).alias("lag_status"),
+        F.lead("pageid_target").over(in_chunk).alias("lead_target"),
     )
 
-    # Totals per piece. They are summed up from the clicks as they lie, so only the
+    # Totals per chunk. They are summed up from the clicks as they lie, so only the
     # running counts above need the clicks sorted.
-    summary = chunked.groupBy(*part).agg(
-        F.sum("copies").alias("piece_clicks"),
-        F.sum(true_copies).alias("piece_trues"),
-        F.max_by(F.struct(F.col("pageid_target").alias("t"), F.col("case_status").alias("s")),
-                 F.struct(*order)).alias("last_click"),
+    chunks = chunked.groupBy(*part).agg(
+        F.sum("copies").alias("chunk_clicks"),
+        F.sum(true_copies).alias("chunk_trues"),
+        F.max_by("pageid_target", F.struct(*order)).alias("last_target"),
+        F.max_by("case_status", F.struct(*order)).alias("last_status"),
         F.min_by("pageid_target", F.struct(*order)).alias("first_target"),
     )
-    # Earlier pieces of the same chunk (at most one per millisecond of it) ...
-    chunk_cols = group_cols + ["chunk"]
-    pieces = Window.partitionBy(*chunk_cols).orderBy("piece")
-    earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    piece_carry = summary.select(
-        *part, "piece_clicks", "piece_trues", "last_click", "first_target",
-        F.coalesce(F.sum("piece_clicks").over(earlier_pieces), F.lit(0)).alias("clicks_in_chunk"),
-        F.coalesce(F.sum("piece_trues").over(earlier_pieces), F.lit(0)).alias("trues_in_chunk"),
-        F.lag("last_click").over(pieces).alias("prev_piece_last"),
-        F.lead("first_target").over(pieces).alias("next_piece_first"),
-    )
-    # ... and earlier chunks of the same history (at most one per chunk of time).
-    chunks = piece_carry.groupBy(*chunk_cols).agg(
-        F.max(F.col("clicks_in_chunk") + F.col("piece_clicks")).alias("chunk_clicks"),
-        F.max(F.col("trues_in_chunk") + F.col("piece_trues")).alias("chunk_trues"),
-        F.max_by("last_click", "piece").alias("chunk_last"),
-        F.min_by("first_target", "piece").alias("chunk_first"),
-    )
     across = Window.partitionBy(*group_cols).orderBy("chunk")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    chunk_carry = chunks.select(
-        *chunk_cols,
-        F.coalesce(F.sum("chunk_clicks").over(earlier), F.lit(0)).alias("chunk_carry_clicks"),
-        F.coalesce(F.sum("chunk_trues").over(earlier), F.lit(0)).alias("chunk_carry_trues"),
-        F.lag("chunk_last").over(across).alias("prev_chunk_last"),
-        F.lead("chunk_first").over(across).alias("next_chunk_first"),
-        F.sum("chunk_trues").over(Window.partitionBy(*group_cols)).alias("resolving_clicks"),
-    )
-    carry = piece_carry.join(chunk_carry, chunk_cols).select(
+    carry = chunks.select(
         *part,
-        (F.col("chunk_carry_clicks") + F.col("clicks_in_chunk")).alias("carry_clicks"),
-        (F.col("chunk_carry_trues") + F.col("trues_in_chunk")).alias("carry_trues"),
-        F.coalesce(F.col("prev_piece_last"), F.col("prev_chunk_last")).alias("prev_last"),
-        F.coalesce("next_piece_first", "next_chunk_first").alias("next_first"),
-        "resolving_clicks",
+        F.coalesce(F.sum("chunk_clicks").over(earlier), F.lit(0)).alias("carry_clicks"),
+        F.coalesce(F.sum("chunk_trues").over(earlier), F.lit(0)).alias("carry_trues"),
+        F.lag("last_target").over(across).alias("carry_target"),
+        F.lag("last_status").over(across).alias("carry_status"),
+        F.lead("first_target").over(across).alias("following_target"),
+        F.sum("chunk_trues").over(Window.partitionBy(*group_cols)).alias("resolving_clicks"),
     )
-
-    first_in_piece = F.col("lag_status").isNull()
     return local.join(carry, part).select(
         *group_cols,
         *order,
         "copies",
         (F.col("carry_clicks") + F.col("clicks_before") + 1).cast("bigint").alias("first_step"),
         (F.col("carry_trues") + F.col("trues_before")).cast("bigint").alias("first_path_no"),
-        F.when(first_in_piece, F.col("prev_last.t")).otherwise(F.col("lag_target")).alias("prev_target"),
-        F.when(first_in_piece, F.col("prev_last.s")).otherwise(F.col("lag_status")).alias("prev_status"),
-        F.coalesce("lead_target", "next_first").alias("next_target"),
+        F.coalesce("lag_target", "carry_target").alias("prev_target"),
+        F.coalesce("lag_status", "carry_status").alias("prev_status"),
+        F.coalesce("lead_target", "following_target").alias("next_target"),
         "resolving_clicks",
         "chunk",
-        "piece",
     )
 
 

@@ -40,9 +40,9 @@ def test_histories_are_ordered_per_user_and_chunk(spark, sf001):
 
 def test_clicks_are_sorted_once_for_their_order(spark, sf001):
     text = executed(master_jobs.path_frequencies(spark, sf001))
-    # One window over the clicks, and one over the pieces and one over the chunks of each history.
+    # One window over the clicks of each chunk, and one over the chunks of each history.
     keys = [line.split("], [")[-2] for line in text.splitlines() if " Window [" in line]
-    assert sorted(key.count("#") for key in keys) == [1, 2, 3]
+    assert sorted(key.count("#") for key in keys) == [1, 2]
 
 
 @pytest.mark.parametrize("job", [master_jobs.flag_turnarounds, master_jobs.turnaround_rates, master_jobs.unexpected_turnarounds,
@@ -85,10 +85,11 @@ def test_preview_broadcasts_only_the_chosen_users(spark, sf001):
     assert "BroadcastExchange" in text and "TakeOrderedAndProject(limit=1" in text
 
 
-def test_dense_chunks_are_split_through_a_broadcast_list(spark, sf001):
+def test_clicks_move_three_times_before_paths_are_counted(spark, sf001):
+    """By click to collapse copies, by chunk to order them, and by path; the table of
+    chunks moves besides, and shares the first of these shuffles at run time."""
     text = executed(master_jobs.path_frequencies(spark, sf001))
-    assert "hashpartitioning(userid" in text and "piece" in text
-    assert "BroadcastExchange" in text and "LeftOuter" in text
+    assert text.count("Exchange hashpartitioning(userid") == 6 and text.count("Exchange hashpartitioning(path#") == 1
 
 
 @pytest.mark.parametrize("job", [

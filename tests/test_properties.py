@@ -126,12 +126,11 @@ def test_sequence_collapses_copies_before_the_window(spark):
     assert sorted((r.copies, r.first_step, r.first_path_no) for r in seq) == [(3, 51, 0), (50, 1, 0)]
 
 
-@pytest.mark.parametrize("seed,chunk_ms,dense_rows", [(31, 1000, 2), (32, 7, 1), (33, 20, 3)])
-def test_dense_chunks_split_by_millisecond_match_model(spark, seed, chunk_ms, dense_rows):
+@pytest.mark.parametrize("seed,chunk_ms", [(31, 1000), (32, 7), (33, 20), (34, 1)])
+def test_chunks_of_any_width_match_model(spark, seed, chunk_ms):
     rows = random_clicks(seed, n=150, users=3, span=30)
     df = spark.createDataFrame(rows, CLICK_DDL).repartition(3)
-    seq = sequence_clicks(df, chunk_ms=chunk_ms, dense_rows=dense_rows)
-    assert seq.where("piece <> 0").count() > 0
+    seq = sequence_clicks(df, chunk_ms=chunk_ms)
     got = paths.expand_occurrences(paths.path_occurrences(df, sequenced=seq)).collect()
     assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
     steps = click_steps(seq).select("userid", "step", "epochtime", "pageid_target", "case_status",
@@ -139,16 +138,16 @@ def test_dense_chunks_split_by_millisecond_match_model(spark, seed, chunk_ms, de
     assert sorted(tuple(r) for r in steps) == model_steps(rows)
 
 
-def test_dense_split_through_the_path_operators(spark):
+def test_chunks_of_a_millisecond_through_the_path_operators(spark):
     rows = random_clicks(41, n=120, users=2, span=25)
     df = spark.createDataFrame(rows, CLICK_DDL)
-    got = paths.resolve_paths(df, chunk_ms=10, dense_rows=1).collect()
+    got = paths.resolve_paths(df, chunk_ms=1).collect()
     assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
-    steps = paths.assign_path_numbers(df, chunk_ms=10, dense_rows=1).collect()
+    steps = paths.assign_path_numbers(df, chunk_ms=1).collect()
     assert sorted(tuple(r) for r in steps) == model_steps(rows)
 
 
-def test_a_hot_user_in_one_minute_is_spread_over_pieces(spark):
+def test_a_hot_user_in_one_minute_is_spread_over_chunks(spark):
     # One user clicks 3000 times within a single minute (distinct milliseconds),
     # next to a few ordinary users.
     rng = random.Random(7)
@@ -156,9 +155,9 @@ def test_a_hot_user_in_one_minute_is_spread_over_pieces(spark):
     calm = random_clicks(8, n=60, users=3, span=50_000)
     rows = hot + calm
     df = spark.createDataFrame(rows, CLICK_DDL)
-    seq = sequence_clicks(df, chunk_ms=60_000, dense_rows=500)
-    per_piece = seq.groupBy("userid", "chunk", "piece").count()
-    assert per_piece.agg({"count": "max"}).first()[0] <= 60
-    assert per_piece.where("userid = 424242").count() == 3000
+    seq = sequence_clicks(df, chunk_ms=400)
+    per_chunk = seq.groupBy("userid", "chunk").count()
+    assert per_chunk.agg({"count": "max"}).first()[0] <= 60
+    assert per_chunk.where("userid = 424242").count() > 50
     got = paths.expand_occurrences(paths.path_occurrences(df, sequenced=seq)).collect()
     assert {(r.userid, r.path_no): (r.path, r.resolved) for r in got} == model_paths(rows)
