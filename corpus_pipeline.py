@@ -21,8 +21,10 @@ from clickpaths.llm.toxicity import fit_severity, score_severity
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose ids are not in `found`."""
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose ids are not in `found`. Those ids are written out first, so
+    Spark knows their size: a short list goes to the documents, which stay where they are."""
+    ids = written(found.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
