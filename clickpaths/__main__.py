@@ -1,13 +1,15 @@
 """Command line for the batch and streaming jobs.
 
     spark-submit --py-files clickpaths.zip clickpaths/__main__.py ingest --table T --checkpoint C --servers B
-    python -m clickpaths rank --table T --partition year=2025/month=06/day=04 --results R
-    python -m clickpaths count --lines DIR --prefix 20250604 --results R
+    python -m clickpaths rank year=2025/month=06/day=04
+    python -m clickpaths count 20250604
     python -m clickpaths export --table T --out DIR
     python -m clickpaths runs --store S
     python -m clickpaths show --store S --run RUN_ID --page 1
 
-Every path takes any URI Spark can read. Without --master the cluster named by
+`rank` and `count` find their tables by the settings CLICKPATHS_TABLE,
+CLICKPATHS_LINES and CLICKPATHS_RESULTS of the environment, or by --table, --lines
+and --results. Every path takes any URI Spark can read. Without --master the cluster named by
 spark-submit is used.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import DataFrame
@@ -29,6 +32,13 @@ from clickpaths.sources import exports, messages, results
 from clickpaths.streaming import ingest
 
 
+def _add_setting(parser: argparse.ArgumentParser, name: str) -> None:
+    """An option whose value otherwise comes from the environment."""
+    setting = f"CLICKPATHS_{name.upper()}"
+    default = os.environ.get(setting)
+    parser.add_argument(f"--{name}", default=default, required=default is None, help=f"default: the setting {setting}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickpaths", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master; default: the one spark-submit names")
@@ -45,15 +55,15 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     p = sub.add_parser("rank", help="write the top paths of one partition as JSON lines")
-    p.add_argument("--table", required=True)
-    p.add_argument("--partition", required=True, help="such as year=2025/month=06/day=04")
-    p.add_argument("--results", required=True)
+    p.add_argument("partition", help="such as year=2025/month=06/day=04")
+    _add_setting(p, "table")
+    _add_setting(p, "results")
     p.add_argument("--top", type=int, default=TOP)
 
     p = sub.add_parser("count", help="write the number of distinct paths of the click files of a stamp prefix")
-    p.add_argument("--lines", required=True, help="folder of clickstreams-* JSON-lines files")
-    p.add_argument("--prefix", required=True)
-    p.add_argument("--results", required=True)
+    p.add_argument("prefix", help="such as 20250604")
+    _add_setting(p, "lines")
+    _add_setting(p, "results")
 
     p = sub.add_parser("export", help="export usable clicks as CSV with a header")
     p.add_argument("--table", required=True)

@@ -27,7 +27,7 @@ from clickpaths.plans.master_jobs import (
 from clickpaths.schema import JSON_LINE, PARTITION_FIELDS
 from clickpaths.sources import clicks as click_source
 from clickpaths.sources import exports, maintenance, messages, results
-from clickpaths.streaming import ingest, open_cases, publish
+from clickpaths.streaming import ingest, open_cases, page_activity, publish
 
 DAY_PREFIX = "20250604"
 TOPIC = "support-clicks"
@@ -87,6 +87,15 @@ def publish_click_messages(spark: SparkSession, root: str) -> DataFrame:
     return publish.read_message_archive(spark, out).select("key", "value")
 
 
+def stream_page_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the click messages and returns the figures of each hour and page once all
+    are read."""
+    work = new_work_dir(spark, "page-activity")
+    clicks = _usable(messages.decode_messages(ingest.read_message_files(spark, stream_path(root, "click_messages"))))
+    ingest.finish(page_activity.follow_page_activity(clicks, f"{work}/figures", f"{work}/checkpoint", once=True))
+    return page_activity.read_page_activity(spark, f"{work}/figures")
+
+
 def refresh_hour_rankings(click_messages: DataFrame, table: DataFrame, path: str) -> DataFrame:
     """Ranks those hours of the master table anew for which late messages arrived, and
     replaces their rankings in the store at `path`. Returns the hours."""
@@ -109,7 +118,16 @@ def compact_master_table(spark: SparkSession, root: str) -> DataFrame:
     and returns the new table read back."""
     path = f"{new_work_dir(spark, 'compact')}/click_master"
     maintenance.compact_table(read_table(spark, root, "click_master"), path)
-    return maintenance.read_compacted(spark, path)
+    return maintenance.read_stored(spark, path)
+
+
+def backfill_click_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the master table by hour, adds the clicks of the JSON-lines files that it
+    does not hold yet, and returns it read back."""
+    path = f"{new_work_dir(spark, 'backfill')}/click_master"
+    maintenance.write_hours(read_table(spark, root, "click_master"), path)
+    maintenance.backfill_table(spark, path, messages.decode_json_lines(read_table(spark, root, "click_json_lines")))
+    return maintenance.read_stored(spark, path)
 
 
 # JSON-lines click files ---------------------------------------------------------

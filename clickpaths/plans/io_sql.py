@@ -68,6 +68,12 @@ SELECT userid, min(epochtime) AS case_start, max(epochtime) AS last_click, count
        arg_max(pageid_target, step) AS last_page
 FROM tagged JOIN paths USING (userid, path_no) WHERE NOT resolved GROUP BY userid"""
 
+STREAM_PAGE_ACTIVITY_SQL = paths_cte(source=_as_master(_MESSAGES, False)) + """
+SELECT epochtime - ((epochtime % 3600000) + 3600000) % 3600000 AS hour_start, pageid_target AS page, count(*)::BIGINT AS clicks,
+       count(DISTINCT userid)::BIGINT AS customers, count(*) FILTER (WHERE case_status)::BIGINT AS resolved,
+       count(*) FILTER (WHERE case_status) / count(*) AS resolution_rate
+FROM clicks GROUP BY ALL"""
+
 RANK_DAY_PATHS_SQL = paths_cte(
     source="(SELECT * FROM click_master WHERE year = 2025 AND month = 6 AND day = 4)") + _TOP_LINES
 
@@ -93,6 +99,14 @@ SELECT DISTINCT * FROM click_master WHERE coalesce(epochtime, userid, pageid_ori
 UNION ALL
 SELECT * FROM click_master WHERE coalesce(epochtime, userid, pageid_origin, pageid_target, case_status) IS NULL"""
 
+BACKFILL_CLICK_FILES_SQL = f"""
+SELECT * FROM click_master
+UNION ALL
+SELECT * FROM {_as_master("""(
+  SELECT epochtime, userid, pageid_origin, pageid_target, case_status FROM """ + _json_lines(None) + """
+  WHERE coalesce(epochtime, userid, pageid_origin, pageid_target, case_status) IS NOT NULL
+  EXCEPT SELECT epochtime, userid, pageid_origin, pageid_target, case_status FROM click_master)""", True)}"""
+
 STREAM_PUBLISH_CLICK_FILES_SQL = f"""
 SELECT userid::VARCHAR AS message_key, epochtime::VARCHAR AS epochtime, userid::VARCHAR AS userid,
        pageid_origin::VARCHAR AS pageid_origin, pageid_target::VARCHAR AS pageid_target,

@@ -218,6 +218,11 @@ def site_change_comparison(spark: SparkSession, root: str) -> DataFrame:
     return metrics.compare_change(paths.path_summaries(_clicks(spark, root)), CHANGE_TIME)
 
 
+def resolution_curves(spark: SparkSession, root: str) -> DataFrame:
+    """How quickly customers reach a resolution from each entry page."""
+    return metrics.resolution_curves(paths.path_summaries(_clicks(spark, root)))
+
+
 def mean_path_length(spark: SparkSession, root: str) -> DataFrame:
     """The average length of resolved paths."""
     return metrics.mean_path_length(paths.path_summaries(_clicks(spark, root)))

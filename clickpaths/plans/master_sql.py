@@ -178,6 +178,14 @@ SELECT entry_page, pb::BIGINT AS paths_before, pa::BIGINT AS paths_after, nb / n
        (la - lb) / nullif(sqrt(va / na + vb / nb), 0) AS length_t
 FROM pages"""
 
+RESOLUTION_CURVES_SQL = PATHS_CTE + """,
+lengths AS (SELECT path[1] AS entry_page, path_length AS clicks, count(*) FILTER (WHERE resolved)::BIGINT AS solved,
+                   count(*) FILTER (WHERE NOT resolved)::BIGINT AS unsolved FROM paths GROUP BY ALL),
+risks AS (SELECT a.entry_page, a.clicks, a.solved, a.unsolved, sum(b.solved + b.unsolved)::BIGINT AS at_risk
+          FROM lengths a JOIN lengths b ON a.entry_page = b.entry_page AND b.clicks >= a.clicks GROUP BY ALL)
+SELECT a.entry_page, a.clicks, a.at_risk, a.solved, a.unsolved, 1 - product(1 - b.solved / b.at_risk) AS solved_share
+FROM risks a JOIN risks b ON a.entry_page = b.entry_page AND b.clicks <= a.clicks GROUP BY ALL"""
+
 DAILY_PATH_SUMMARY_SQL = DAILY_PATHS_CTE + """
 SELECT year, month, day, sum(path_length)::BIGINT AS clicks, count(*)::BIGINT AS paths,
        count(*) FILTER (WHERE resolved)::BIGINT AS resolved_paths,

@@ -1,5 +1,5 @@
-"""Keeping stored tables in shape: few files per hour, and rankings that are redone
-where late clicks arrived.
+"""Keeping stored tables in shape: few files per hour, gaps filled from click files,
+and rankings that are redone where late clicks arrived.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpaths.schema import CLICK_FIELDS, MASTER_TABLE, PARTITION_FIELDS
+from clickpaths.sources.messages import with_hour_partitions
 
 HOUR_RANKINGS = "year int, month int, day int, hour int, value array<int>, count bigint"
 
@@ -32,14 +33,39 @@ def by_hour(table: DataFrame) -> DataFrame:
     return table.hint("rebalance", *(F.col(name) for name in PARTITION_FIELDS))
 
 
+def write_hours(table: DataFrame, path: str, mode: str = "error") -> None:
+    """Writes rows of the master table to the folders that the ingest stream uses."""
+    width = {"year": 4, "month": 2, "day": 2, "hour": 2}
+    folders = {name: F.lpad(F.col(name).cast("int").cast("string"), digits, "0") for name, digits in width.items()}
+    by_hour(table.select(*CLICK_FIELDS, *PARTITION_FIELDS)).withColumns(folders).write.mode(mode).partitionBy(*PARTITION_FIELDS).parquet(path)
+
+
 def compact_table(table: DataFrame, path: str) -> None:
     """Writes the master table anew at `path`, partitioned by hour, without redeliveries
     and with few files per hour. Fails if `path` exists; the source is only read."""
-    by_hour(without_redeliveries(table)).write.partitionBy(*PARTITION_FIELDS).parquet(path)
+    write_hours(without_redeliveries(table), path)
+
+
+def missing_clicks(table: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The decoded clicks whose five texts no row of the master table has, each once,
+    with the partition values of their time. Rows without any text are left out.
+
+    Both sides are grouped together, so clicks that are stored very often are one row
+    per task before anything is shuffled."""
+    known = table.select(*CLICK_FIELDS, F.lit(True).alias("stored")).unionByName(clicks.select(*CLICK_FIELDS, F.lit(False).alias("stored")))
+    found = known.groupBy(*CLICK_FIELDS).agg(F.bool_or("stored").alias("stored"))
+    any_text = F.coalesce(*CLICK_FIELDS).isNotNull()
+    return with_hour_partitions(found.where(~F.col("stored") & any_text).drop("stored"))
+
+
+def backfill_table(spark: SparkSession, path: str, clicks: DataFrame) -> None:
+    """Adds the clicks that the stored master table at `path` does not hold yet. Files
+    that are there stay as they are, and a second run adds nothing."""
+    write_hours(missing_clicks(read_stored(spark, path), clicks), path, "append")
 
 
-def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by `compact_table`, read from its root."""
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A master table stored by hour, read from its root."""
     return spark.read.schema(MASTER_TABLE).parquet(path).select(*CLICK_FIELDS, *PARTITION_FIELDS)
 
 

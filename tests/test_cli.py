@@ -16,7 +16,7 @@ VALUES = [
 ]
 
 
-def test_ingest_rank_show_count_export(spark, tmp_path, capsys):
+def test_ingest_rank_show_count_export(spark, tmp_path, capsys, monkeypatch):
     topic = str(tmp_path / "topic")
     rows = [(v.split('"userid": "')[1][0].encode(), v.encode(), "support-clicks", 0, i, None, 0)
             for i, v in enumerate(VALUES)]
@@ -25,8 +25,9 @@ def test_ingest_rank_show_count_export(spark, tmp_path, capsys):
     table, store = str(tmp_path / "master"), str(tmp_path / "store")
     assert main(["ingest", "--table", table, "--checkpoint", str(tmp_path / "cp"),
                  "--message-files", topic, "--once"]) == 0
-    assert main(["rank", "--table", table, "--partition", "year=2018/month=02/day=13",
-                 "--results", f"{store}/results"]) == 0
+    monkeypatch.setenv("CLICKPATHS_TABLE", table)
+    monkeypatch.setenv("CLICKPATHS_RESULTS", f"{store}/results")
+    assert main(["rank", "year=2018/month=02/day=13"]) == 0
     ranked = results.read_ranking(spark, f"{store}/results/year=2018/month=02/day=13")
     assert sorted((r.value, r["count"]) for r in ranked.collect()) == [([5, 7], 1), ([7], 1)]
 
@@ -39,7 +40,7 @@ def test_ingest_rank_show_count_export(spark, tmp_path, capsys):
     lines.mkdir()
     (lines / "clickstreams-20180213T000000-1.json").write_text("\n".join(VALUES) + "\n")
     (lines / "clickstreams-20180214T000000-2.json").write_text(VALUES[0] + "\n")
-    assert main(["count", "--lines", str(lines), "--prefix", "20180213", "--results", store]) == 0
+    assert main(["count", "20180213", "--lines", str(lines), "--results", store]) == 0
     folder = [d for d in os.listdir(store) if d.startswith("results-20180213-")]
     assert len(folder) == 1
     assert exports.read_count_csv(spark, f"{store}/{folder[0]}").first()[0] == 2

@@ -7,7 +7,7 @@ import pytest
 
 from clickpaths.plans.io_jobs import refresh_hour_rankings
 from clickpaths.schema import MASTER_TABLE, MESSAGE
-from clickpaths.sources.maintenance import compact_table, read_compacted, read_hour_rankings, replace_hour_rankings
+from clickpaths.sources.maintenance import compact_table, read_stored, read_hour_rankings, replace_hour_rankings
 from clickpaths.streaming import ingest
 
 HOUR = 1_749_031_200_000  # 2025-06-04 10:00 UTC
@@ -28,11 +28,11 @@ def test_compaction_keeps_every_different_row_once(spark, tmp_path):
             nothing, nothing, (None, "1", *[None] * 7), (None, "1", *[None] * 7)]
     table = spark.createDataFrame(rows * 3, MASTER_TABLE).repartition(9)
     compact_table(table, f"{tmp_path}/a")
-    found = Counter(map(tuple, read_compacted(spark, f"{tmp_path}/a").collect()))
+    found = Counter(map(tuple, read_stored(spark, f"{tmp_path}/a").collect()))
     assert found == Counter({**dict.fromkeys(rows, 1), nothing: 6})
     assert set(files_by_hour(tmp_path / "a").values()) == {1}
-    compact_table(read_compacted(spark, f"{tmp_path}/a"), f"{tmp_path}/b")
-    assert Counter(map(tuple, read_compacted(spark, f"{tmp_path}/b").collect())) == found
+    compact_table(read_stored(spark, f"{tmp_path}/a"), f"{tmp_path}/b")
+    assert Counter(map(tuple, read_stored(spark, f"{tmp_path}/b").collect())) == found
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         compact_table(table, f"{tmp_path}/a")
 
@@ -53,7 +53,7 @@ def test_files_per_hour_follow_the_size_of_the_data(spark, tmp_path):
             spark.conf.set(name, value)
     files = {hour[-6:]: count for hour, count in files_by_hour(tmp_path / "table").items()}
     assert files["hour=1"] == 1 and 3 <= files["hour=2"] <= 12
-    assert read_compacted(spark, f"{tmp_path}/table").count() == 60_000
+    assert read_stored(spark, f"{tmp_path}/table").count() == 60_000
 
 
 def test_backfill_writes_one_file_per_hour(spark, tmp_path):

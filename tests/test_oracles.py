@@ -25,6 +25,7 @@ CASES = {
     "flag_turnarounds": (master_jobs.flag_turnarounds, master_sql.FLAG_TURNAROUNDS_SQL),
     "turnaround_rates": (master_jobs.turnaround_rates, master_sql.TURNAROUND_RATES_SQL),
     "unexpected_turnarounds": (master_jobs.unexpected_turnarounds, master_sql.UNEXPECTED_TURNAROUNDS_SQL),
+    "resolution_curves": (master_jobs.resolution_curves, master_sql.RESOLUTION_CURVES_SQL),
     "page_outcomes": (master_jobs.page_outcomes, master_sql.PAGE_OUTCOMES_SQL),
     "site_change_comparison": (master_jobs.site_change_comparison, master_sql.SITE_CHANGE_COMPARISON_SQL),
     "mean_path_length": (master_jobs.mean_path_length, master_sql.MEAN_PATH_LENGTH_SQL),
@@ -59,6 +60,8 @@ CASES = {
     "count_day_file_paths": (io_jobs.count_day_file_paths, io_sql.COUNT_DAY_FILE_PATHS_SQL),
     "rank_day_paths": (io_jobs.rank_day_paths, io_sql.RANK_DAY_PATHS_SQL),
     "stream_open_cases": (io_jobs.stream_open_cases, io_sql.STREAM_OPEN_CASES_SQL),
+    "stream_page_activity": (io_jobs.stream_page_activity, io_sql.STREAM_PAGE_ACTIVITY_SQL),
+    "backfill_click_files": (io_jobs.backfill_click_files, io_sql.BACKFILL_CLICK_FILES_SQL),
     "stale_hour_rankings": (io_jobs.stale_hour_rankings, io_sql.STALE_HOUR_RANKINGS_SQL),
     "compact_master_table": (io_jobs.compact_master_table, io_sql.COMPACT_MASTER_TABLE_SQL),
     "stream_publish_click_files": (io_jobs.stream_publish_click_files, io_sql.STREAM_PUBLISH_CLICK_FILES_SQL),
@@ -70,7 +73,7 @@ CASES = {
 }
 
 # Queries checked on the small table copy with nulls, repeats and odd keys.
-ODD = ["unexpected_turnarounds", "page_outcomes", "site_change_comparison", "flag_turnarounds", "resolved_path_frequencies", "stream_open_cases", "stale_hour_rankings", "compact_master_table", "stream_publish_click_files", "shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
+ODD = ["resolution_curves", "stream_page_activity", "backfill_click_files", "unexpected_turnarounds", "page_outcomes", "site_change_comparison", "flag_turnarounds", "resolved_path_frequencies", "stream_open_cases", "stale_hour_rankings", "compact_master_table", "stream_publish_click_files", "shortest_resolved_paths", "json_lines_top_paths", "path_length_distribution", "path_frequencies_with_empty", "ranked_top_paths", "daily_path_summary", "hourly_path_rankings",
        "typed_clicks", "derive_click_origin", "user_histories", "unusable_clicks", "turnaround_rates",
        "decode_click_messages", "late_click_hours", "stream_day_ranking", "json_lines_path_frequencies",
        "show_run_rankings", "run_sankey_edges", "events_top_paths_with_empty", "events_path_records"]
