@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpaths.llm.frames import written
+from clickpaths.llm.frames import without_keys, written
 
 # A chunk runs to the first sentence or line end after 512 characters, or to 8,192 characters.
 CHUNK = r"(?s).{512,8191}?[.!?\n]|.{1,8192}"
@@ -87,16 +87,15 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """The documents without exact copies: of equal texts, one row with the largest
     doc_id stays. All columns are kept.
 
-    Only the ids and digests of the rows that go are looked up, in a written table, so
-    Spark broadcasts it where it is small and the documents stay where they are."""
+    Only the ids and digests of the rows that go are looked up (see `without_keys`)."""
     key = lambda doc_id, digest: F.concat_ws(":", doc_id, digest)
     text = lower_ascii(F.coalesce(F.col(text_column), F.lit("")))
     keyed = docs.withColumn("_key", key(F.col(id_column), F.sha2(text, 256)))
     surplus = written(group_copies(docs, id_column, text_column).where("not kept").select(
         key("doc_id", "text_sha256").alias("_key"), (F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("repeats")), "surplus")
-    once = keyed.join(surplus, "_key", "left_anti")
+    once = without_keys(keyed, surplus, "_key")
     # A row that repeats the id of the one that stays has the same key: one of them stays.
     repeats = surplus.where("repeats").select("_key").distinct()
     if not repeats.isEmpty():
         once = once.unionByName(keyed.join(repeats, "_key", "left_semi").dropDuplicates(["_key"]))
-    return once.drop("_key")
+    return once.select(*docs.columns)

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from clickpaths.config import new_work_dir
 
 FLUSH_ROWS = 2000
+# The longest list of keys that goes to the rows instead of the rows to it: some 100 MB.
+MOST_BROADCAST = 1_000_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +25,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` is not among `keys`. The keys are written out and counted
+    first. Up to a million of them are broadcast, so that the rows, which may hold long
+    texts, stay where they are; beyond that both sides are shuffled."""
+    gone = written(keys.select(column).distinct(), "dropped-keys")
+    return rows.join(F.broadcast(gone) if gone.count() <= MOST_BROADCAST else gone, column, "left_anti")
+
+
 def map_texts(docs: DataFrame, id_column: str, text_column: str, fn: Callable[[str], tuple],
               fields: str) -> DataFrame:
     """One output row per document: its id, then the values that `fn` returns for

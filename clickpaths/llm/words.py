@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SEED = 20240229
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 U64 = np.uint64
 
 _random = np.random.default_rng(SEED)
