@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 
 from clickpaths.llm.benchmark_overlap import find_benchmark_passages
 from clickpaths.llm.exact_copies import drop_copies
-from clickpaths.llm.frames import written
+from clickpaths.llm.frames import without_keys, written
 from clickpaths.llm.jobs import TOXIC_CHANCE, contaminated, read_table
 from clickpaths.llm.packing import pack_documents
 from clickpaths.llm.similar_documents import link_documents
 from clickpaths.llm.toxicity import fit_severity, score_severity
 
 
-def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose ids are not in `found`. Those ids are written out first, so
-    Spark knows their size: a short list goes to the documents, which stay where they are."""
-    ids = written(found.select("doc_id").distinct(), "dropped-ids")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model does not reject. Without labels all stay."""
     model = fit_severity(docs, read_table(spark, sf_dir, "labels"))
@@ -42,12 +35,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts: the one with the smallest id.
     Documents without an id stay."""
-    return without(docs, link_documents(docs).where("component_id <> doc_id"))
+    return without_keys(docs, link_documents(docs).where("component_id <> doc_id"), "doc_id").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than one word in 20 lies in a benchmark passage."""
-    return without(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where(contaminated()))
+    found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where(contaminated())
+    return without_keys(docs, found, "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
