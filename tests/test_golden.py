@@ -160,6 +160,13 @@ def test_change_comparison(spark):
     assert found[8] == (0, 1, None, 1.0, None, 1.0, None)
 
 
+def test_resolution_curve_counts_unresolved_cases(spark):
+    found = [(3, 1, True), (3, 2, False), (3, 3, True), (8, 2, False)]
+    rows = metrics.resolution_curves(spark.createDataFrame(found, "entry_page int, path_length int, resolved boolean")).collect()
+    assert sorted((*tuple(r)[:5], round(r.solved_share, 3)) for r in rows) == [
+        (3, 1, 3, 1, 0, 0.333), (3, 2, 2, 0, 1, 0.333), (3, 3, 1, 1, 0, 1.0), (8, 2, 1, 0, 1, 0.0)]
+
+
 def test_repeated_resolving_click_makes_one_page_paths(spark):
     # Three copies of one resolving click: it ends the open path once, then
     # each further copy is a one-page path of its own.

@@ -6,8 +6,15 @@ from collections import Counter
 import pytest
 
 from clickpaths.plans.io_jobs import refresh_hour_rankings
-from clickpaths.schema import MASTER_TABLE, MESSAGE
-from clickpaths.sources.maintenance import compact_table, read_stored, read_hour_rankings, replace_hour_rankings
+from clickpaths.schema import MASTER_TABLE, MESSAGE, WIRE_CLICK
+from clickpaths.sources.maintenance import (
+    backfill_table,
+    compact_table,
+    read_hour_rankings,
+    read_stored,
+    replace_hour_rankings,
+    write_hours,
+)
 from clickpaths.streaming import ingest
 
 HOUR = 1_749_031_200_000  # 2025-06-04 10:00 UTC
@@ -83,3 +90,16 @@ def test_only_hours_with_late_messages_are_ranked_anew(spark, tmp_path):
     assert sorted(map(tuple, read_hour_rankings(spark, str(store)).collect())) == [
         (2025, 6, 4, 9, [99], 9), (2025, 6, 4, 10, [7], 2), (2025, 6, 4, 10, [8, 7], 1), (2025, 6, 4, 12, [99], 12)]
     assert {f: f.stat().st_mtime_ns for hour in (9, 12) for f in store.glob(f"**/hour={hour}/*.parquet")} == untouched
+
+
+def test_backfill_adds_only_missing_clicks_once(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    write_hours(spark.createDataFrame([row(1, "7"), row(1, "7"), (None,) * 9], MASTER_TABLE), table)
+    before = {file: file.stat().st_mtime_ns for file in (tmp_path / "table").rglob("*.parquet")}
+    new = [row(1, "07")[:5], row(2, "8", 11)[:5], ("soon", "1", None, None, None)]
+    clicks = spark.createDataFrame([row(1, "7")[:5], *new, *new, (None,) * 5], WIRE_CLICK)
+    for _ in range(2):
+        backfill_table(spark, table, clicks)
+        found = Counter(map(tuple, read_stored(spark, table).collect()))
+        assert found == Counter([row(1, "7"), row(1, "7"), (None,) * 9, row(1, "07"), row(2, "8", 11), (*new[2], None, None, None, None)])
+    assert before.items() <= {file: file.stat().st_mtime_ns for file in (tmp_path / "table").rglob("*.parquet")}.items()

@@ -1,4 +1,4 @@
-"""The live list of open cases equals the unresolved paths of the same clicks in batch,
+"""The live lists follow late clicks and restarts. The list of open cases equals the unresolved paths of the same clicks in batch,
 after every run of the stream. All clicks are made up for the tests."""
 
 import random
@@ -9,6 +9,7 @@ from clickpaths.operators.paths import resolve_paths
 from clickpaths.schema import TYPED_CLICK
 from clickpaths.streaming.ingest import finish
 from clickpaths.streaming.open_cases import follow_open_cases, read_open_cases
+from clickpaths.streaming.page_activity import follow_page_activity, read_page_activity
 
 
 def plain_list(clicks):
@@ -54,3 +55,16 @@ def test_equals_the_unresolved_paths_in_batch(spark, tmp_path):
     paths = resolve_paths(spark.createDataFrame(seen, TYPED_CLICK)).where("not resolved")
     assert {row.userid: (row.n, row.last) for row in paths.select("userid", F.size("path").alias("n"), F.element_at("path", -1).alias("last")).collect()} == {
         user: (case[2], case[3]) for user, case in found.items()}
+
+
+def test_page_activity_counts_late_clicks_in_their_hour(spark, tmp_path):
+    hour = 3_600_000
+    for clicks, expected in (
+        ([(5, 1, 0, 7, False), (6, 1, 0, 7, True), (7, 2, 0, 7, False), (hour, 1, 0, 7, True)], [(0, 7, 3, 2, 1), (hour, 7, 1, 1, 1)]),
+        ([(8, 1, 0, 7, False), (9, 3, 0, 7, True), (-1, 3, 0, 7, True)], [(-hour, 7, 1, 1, 1), (0, 7, 5, 3, 2), (hour, 7, 1, 1, 1)]),
+    ):
+        spark.createDataFrame(clicks, TYPED_CLICK).coalesce(1).write.mode("append").parquet(f"{tmp_path}/clicks")
+        stream = spark.readStream.schema(TYPED_CLICK).parquet(f"{tmp_path}/clicks")
+        finish(follow_page_activity(stream, f"{tmp_path}/figures", f"{tmp_path}/checkpoint", once=True), 120)
+        found = read_page_activity(spark, f"{tmp_path}/figures").collect()
+        assert sorted(tuple(row)[:5] for row in found) == expected
