@@ -3,12 +3,14 @@ after every run of the stream. All clicks are made up for the tests."""
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clickpaths.operators.paths import resolve_paths
 from clickpaths.schema import TYPED_CLICK
 from clickpaths.streaming.ingest import finish
-from clickpaths.streaming.open_cases import follow_open_cases, read_open_cases
+from clickpaths.streaming.open_cases import MOMENT, follow_open_cases, read_open_cases, reduce_clicks
 from clickpaths.streaming.page_activity import follow_page_activity, read_page_activity
 
 
@@ -68,3 +70,23 @@ def test_page_activity_counts_late_clicks_in_their_hour(spark, tmp_path):
         finish(follow_page_activity(stream, f"{tmp_path}/figures", f"{tmp_path}/checkpoint", once=True), 120)
         found = read_page_activity(spark, f"{tmp_path}/figures").collect()
         assert sorted(tuple(row)[:5] for row in found) == expected
+
+
+def test_a_busy_customer_reaches_the_state_as_one_row():
+    """Most clicks of a task are settled by a later one that resolved the case."""
+    n = 1_000_000
+    times = np.random.default_rng(1).permutation(n)
+    columns = [np.where(times % 2, 7, 8).astype(np.int32), times, (times % 5).astype(np.int32), times // 2 % 1000 == 900]
+    batches = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["userid", "epochtime", "pageid_target", "case_status"])
+    packed = pa.Table.from_batches(list(reduce_clicks(batches.slice(i, 10_000) for i in range(0, n, 10_000)))).to_pylist()
+    assert [(row["userid"], row["resolved"]) for row in packed] == [(7, n - 199), (8, n - 200)]
+    found = np.frombuffer(packed[0]["moments"], MOMENT)
+    assert found["time"].tolist() == list(range(n - 197, n, 2)) and set(found["clicks"]) == {1}
+
+
+def test_a_late_click_cuts_a_long_open_case(spark, tmp_path):
+    first = [(i // 2, 1, 0, i % 7, False) for i in range(9000)]
+    seen = []
+    for clicks in (first, [(i, 1, 0, 3, False) for i in range(4500, 6000)], [(2000, 1, 0, 1, True)], [(5998, 1, 0, 1, True)], [(9000, 1, 0, 1, True)]):
+        seen += clicks
+        assert run(spark, tmp_path, clicks) == plain_list(seen)
