@@ -1,13 +1,15 @@
 import hashlib
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from corpus import ODD_TEXTS, by_id, documents, rng, sentence
 from pyspark.sql import functions as F
 
 from clickpaths.llm import repeated_passages
-from clickpaths.llm.repeated_passages import find_repeated_passages
+from clickpaths.llm.repeated_passages import SORTED_BYTES, compare_regions, find_repeated_passages
 from clickpaths.llm.suffixes import eight_bytes, repeated_starts, sort_suffixes
 
 
@@ -74,3 +76,16 @@ def test_no_rows_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, "x" * 500), (1, "y z" * 200), (1, "y z" * 200)], "doc_id bigint, text string")
     assert find_repeated_passages(docs.limit(0)).count() == 0
     assert sorted((r.doc_id or 0, r.spans[0].end) for r in find_repeated_passages(docs).collect()) == [(0, 500), (1, 600), (1, 600)]
+
+
+def test_memory_of_one_sorted_bucket():
+    """Executors run several Python workers beside a full heap."""
+    noise = np.random.default_rng(4).integers(0, 256, SORTED_BYTES - 1000, dtype=np.uint8).tobytes()
+    data = noise + noise[:1000]
+    regions = pd.DataFrame({"key": [b"k"], "start": [0], "end": [len(data) - 400], "bytes": [data]})
+    tracemalloc.start()
+    found = compare_regions(regions, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[["start", "end"]].values.tolist() == [[0, 600], [SORTED_BYTES - 1000, SORTED_BYTES - 400]]
+    assert peak < 200_000_000, peak
