@@ -98,3 +98,15 @@ def test_clicks_move_three_times_before_paths_are_counted(spark, sf001):
 ])
 def test_lengths_are_summed_without_gathering_pages(spark, sf001, job):
     assert "collect_list" not in executed(job(spark, sf001))
+
+
+def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark, sf001):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for own, used in (("134217728b", "16m"), ("64m", "64m")):
+            spark.conf.set(name, own)
+            master_jobs.typed_clicks(spark, sf001)
+            assert spark.conf.get(name) == used
+    finally:
+        spark.conf.set(name, before)
