@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from corpus import ODD_TEXTS, by_id, documents, rng
 
+from clickpaths.llm import similar_documents
 from clickpaths.llm.components import connected_components
-from clickpaths.llm.similar_documents import link, link_documents, pair_blocks
+from clickpaths.llm.similar_documents import least_shared, link, link_documents, pair_blocks
 
 
 def plain_set(text):
@@ -80,6 +81,20 @@ def test_link_on_random_sets(seed):
     assert ((label[:, None] == label) == (plain[:, None] == plain)).all()
 
 
+def test_copies_that_changed_too_much_need_no_comparison(monkeypatch):
+    random = np.random.default_rng(3)
+    base = random.integers(0, 2**60, 200, dtype=np.uint64)
+    # Made-up copies: each has lost up to half of the common n-grams for some of its own.
+    lost = random.integers(0, 100, 1500)
+    sets = [np.append(random.choice(base, 200 - n, False), random.integers(0, 2**60, n, dtype=np.uint64)) for n in lost]
+    calls = []
+    monkeypatch.setattr(similar_documents, "least_shared", lambda *args: calls.append(1) or least_shared(*args))
+    label = link(sets, 75)
+    single = np.bincount(label, minlength=len(sets)) == 1
+    assert single[lost > 60].sum() > 500 and (label[lost < 10] == label[lost.argmin()]).all()
+    assert len(calls) < 300
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (300, 200), (200, 300)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
