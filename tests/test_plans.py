@@ -110,3 +110,19 @@ def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark, sf001):
             assert spark.conf.get(name) == used
     finally:
         spark.conf.set(name, before)
+
+
+def test_tasks_take_small_parts_of_a_shuffle_unless_the_session_says_otherwise(spark, sf001):
+    parts, limit = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(parts, None), spark.conf.get(limit)
+    try:
+        for own, used in (("67108864b", ("1000", "16m")), ("32m", (None, "32m"))):
+            spark.conf.unset(parts)
+            spark.conf.set(limit, own)
+            master_jobs.hourly_path_rankings(spark, sf001)
+            assert (spark.conf.get(parts, None), spark.conf.get(limit)) == used
+    finally:
+        spark.conf.unset(parts)
+        if before[0]:
+            spark.conf.set(parts, before[0])
+        spark.conf.set(limit, before[1])
