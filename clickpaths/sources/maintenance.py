@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpaths.config import shuffle_small_parts
 from clickpaths.schema import CLICK_FIELDS, MASTER_TABLE, PARTITION_FIELDS
 from clickpaths.sources.messages import with_hour_partitions
 
@@ -35,6 +36,7 @@ def by_hour(table: DataFrame) -> DataFrame:
 
 def write_hours(table: DataFrame, path: str, mode: str = "error") -> None:
     """Writes rows of the master table to the folders that the ingest stream uses."""
+    shuffle_small_parts(table.sparkSession)
     width = {"year": 4, "month": 2, "day": 2, "hour": 2}
     folders = {name: F.lpad(F.col(name).cast("int").cast("string"), digits, "0") for name, digits in width.items()}
     by_hour(table.select(*CLICK_FIELDS, *PARTITION_FIELDS)).withColumns(folders).write.mode(mode).partitionBy(*PARTITION_FIELDS).parquet(path)
