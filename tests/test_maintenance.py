@@ -58,8 +58,8 @@ def test_files_per_hour_follow_the_size_of_the_data(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    files = {hour[-6:]: count for hour, count in files_by_hour(tmp_path / "table").items()}
-    assert files["hour=1"] == 1 and 3 <= files["hour=2"] <= 12
+    files = {hour[-7:]: count for hour, count in files_by_hour(tmp_path / "table").items()}
+    assert files["hour=01"] == 1 and 3 <= files["hour=02"] <= 12
     assert read_stored(spark, f"{tmp_path}/table").count() == 60_000
 
 
